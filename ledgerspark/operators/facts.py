@@ -1,7 +1,8 @@
 """Fact builds: staged rows enriched with dimensions, fiscal labels and rates.
 
-Every join is a left join on a small lookup that is broadcast after a size
-check, so the fact is streamed once and never shuffled.  Unmatched rows keep
+Every join is a left join on a small lookup that ``build_dimensions`` hinted
+for broadcast after a size check, so the fact is streamed once and never
+shuffled.  Unmatched rows keep
 NULL attributes; a lookup key with several rows repeats the fact row (two
 rate types on one day double a line, as in the original model).
 """
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import date_key, surrogate_key
 from ledgerspark.operators.dimensions import Dimensions
 from ledgerspark.operators.fx import converted, join_rate
-from ledgerspark.session import bounded_broadcast
 
 JOURNAL_COLUMNS = [
     "journal_entry_id", "account_id", "cost_center_id", "entity_id", "date_key", "posting_date",
@@ -46,7 +46,7 @@ def journal_entry_id() -> F.Column:
 
 def _lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, cols: dict[str, str]) -> DataFrame:
     d = dim.select(F.col(dim_key).alias("_k"), *[F.col(src).alias(dst) for src, dst in cols.items()])
-    return df.join(bounded_broadcast(d), F.col(left_key) == F.col("_k"), "left").drop("_k")
+    return df.join(d, F.col(left_key) == F.col("_k"), "left").drop("_k")
 
 
 def _with_calendar(df: DataFrame, calendar: DataFrame, cols: list[str]) -> DataFrame:

@@ -41,12 +41,12 @@ def one_rate_per_month(rates: DataFrame) -> DataFrame:
     )
 
 
-def join_rate(df: DataFrame, rates: DataFrame, currency_col: str, date_col: str) -> DataFrame:
+def join_rate(df: DataFrame, rates: DataFrame, currency_col: str, date_col: str, check_size: bool = False) -> DataFrame:
     """Left-join each row to the rates of its currency dated the first of its month.
 
     With several rates per key a row is repeated once per rate; rows without
-    a rate keep a NULL ``exchange_rate``.  The rates are broadcast after a
-    size check, so the fact side is never shuffled for this join.
+    a rate keep a NULL ``exchange_rate``.  Rates come already hinted from
+    ``build_dimensions``; with ``check_size`` they are counted and hinted here.
     """
     r = rates.select(
         F.col("from_currency").alias("_fx_currency"),
@@ -54,7 +54,9 @@ def join_rate(df: DataFrame, rates: DataFrame, currency_col: str, date_col: str)
         F.col("exchange_rate"),
     )
     cond = (F.col(currency_col) == F.col("_fx_currency")) & (F.trunc(F.col(date_col), "month") == F.col("_fx_date"))
-    return df.join(bounded_broadcast(r), cond, "left").drop("_fx_currency", "_fx_date")
+    if check_size:
+        r = bounded_broadcast(r)
+    return df.join(r, cond, "left").drop("_fx_currency", "_fx_date")
 
 
 def converted(amount: Column, rate: Column) -> Column:
@@ -76,5 +78,5 @@ def convert_currency(
     Adds ``exchange_rate`` (NULL when no rate is found) and ``out_col``.
     """
     rates = one_rate_per_month(first_of_month_rates(fx, reporting_currency))
-    out = join_rate(df, rates, currency_col, date_col)
+    out = join_rate(df, rates, currency_col, date_col, check_size=True)
     return out.withColumn(out_col, converted(F.col(amount_col), F.col("exchange_rate")))

@@ -20,7 +20,7 @@ HISTORY_COLUMNS = CHART_COLUMNS + ["scd_id", "valid_from", "valid_to"]
 
 
 def _scd_id(key: str = "account_number", ts: str = "updated_at") -> F.Column:
-    return F.md5(F.concat_ws("|", F.col(key), F.col(ts).cast("string")))
+    return F.md5(F.concat_ws("|", F.col(key), F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")))
 
 
 def _latest_per_key(df: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:

@@ -153,9 +153,37 @@ def upsert_into_months(
         batch = latest_per_key(both, key, prefer).select(*batch.columns)
     months_df = hit.select(MONTH_COLUMN).unionByName(batch.select(MONTH_COLUMN)).distinct()
     months = [r[0] for r in months_df.collect()]
+    if not months:
+        return
     month_filter = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])
     if None in months:
         month_filter = month_filter | F.col(MONTH_COLUMN).isNull()
     untouched_keys = stored.where(month_filter).join(batch_keys, key, "left_anti")
     merged = untouched_keys.unionByName(batch, allowMissingColumns=True)
     write_months(spark, merged, target, months, merged.schema)
+
+
+def refresh_fact(
+    spark: SparkSession,
+    target: str,
+    rows: DataFrame,
+    key: str,
+    date_col: str,
+    lookback_days: int = 3,
+    schema_mode: str | None = None,
+    order_col: str = "extracted_at",
+) -> DataFrame:
+    """One daily load of a fact into its month-laid-out store; returns the stored fact.
+
+    The first load stores every row.  Later loads keep rows dated on or after
+    the stored latest date minus ``lookback_days``, the latest delivery per
+    key, and upsert them, rewriting only the touched months.
+    """
+    stored = read_store(spark, target)
+    if stored is None:
+        upsert_into_months(spark, target, rows, key, date_col, schema_mode)
+    else:
+        batch = lookback_filter(rows, stored, date_col, lookback_days)
+        batch = latest_per_key(batch, key, order_col)
+        upsert_into_months(spark, target, batch, key, date_col, schema_mode)
+    return read_store(spark, target).drop(MONTH_COLUMN)

@@ -557,3 +557,71 @@ def account_range_conformance(spark: SparkSession, location: str) -> DataFrame:
         "account_number", "account_name", "account_category", "mapped_category", "mapped_statement",
         F.explode(issues).alias("issue"),
     )
+
+
+# ---------------------------------------------------------------- exports and the daily run
+
+
+def export_reports(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Write the fourteen saved reports as tables under ``root``, replacing earlier exports.
+
+    Returns one row per export with the row count of the stored table read back.
+    """
+    from ledgerspark.sources.sinks import export_report
+
+    m = _model(spark, location)
+    root = root or fresh_dir(spark, "reporting_exports")
+    counts = []
+    for name, report in reports.SAVED_REPORTS.items():
+        stored = export_report(report(m.facts), root, name)
+        counts.append((name, stored.count()))
+    return spark.createDataFrame(counts, "export_name string, row_count bigint")
+
+
+def nightly_build(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """The whole daily run over one folder of extracts.
+
+    Stages the extracts, stores the dimensions and the budget fact, loads the
+    journal and invoice facts incrementally into their stores (a full build on
+    the first run), snapshots the chart of accounts, runs the data tests and
+    exports the saved reports.  Returns one row per step with the row count of
+    what it stored.
+    """
+    from ledgerspark.operators.incremental import refresh_fact
+    from ledgerspark.sources.sinks import export_report
+
+    m = _model(spark, location)
+    root = (root or fresh_dir(spark, "finance")).rstrip("/")
+    steps = []
+
+    def record(step: str, df: DataFrame) -> DataFrame:
+        steps.append((step, df.count()))
+        return df
+
+    record("dim_chart_of_accounts", write_table(m.dims.accounts, f"{root}/dim_chart_of_accounts"))
+    record("dim_cost_center", write_table(m.dims.cost_centers, f"{root}/dim_cost_center"))
+    record("dim_legal_entity", write_table(m.dims.entities, f"{root}/dim_legal_entity"))
+    record("dim_fiscal_calendar", write_table(m.dims.calendar, f"{root}/dim_fiscal_calendar"))
+    record("fct_budget", write_table(m.budget, f"{root}/fct_budget"))
+    journal = refresh_fact(spark, f"{root}/fct_journal_entries", m.journal_rows, "journal_entry_id", "posting_date", m.cfg.lookback_days, "append_new_columns")
+    record("fct_journal_entries", journal)
+    invoices = refresh_fact(spark, f"{root}/fct_invoices", m.invoice_rows, "invoice_id", "invoice_date", m.cfg.lookback_days, None)
+    record("fct_invoices", invoices)
+    snap = history.snapshot_run(
+        _read_if_exists(spark, f"{root}/snap_chart_of_accounts"), m.raw("raw_chart_of_accounts")
+    )
+    from ledgerspark.sources.sinks import replace_table
+
+    staging = fresh_dir(spark, "snap_chart_of_accounts-staging")
+    record("snap_chart_of_accounts", replace_table(snap, f"{root}/snap_chart_of_accounts", staging))
+    record("tests", write_table(test_fact_keys(spark, location), f"{root}/tests"))
+    facts = {"journal": journal.select(*JOURNAL_COLUMNS), "invoices": invoices.select(*INVOICE_COLUMNS), "budget": m.budget}
+    for name, report in reports.SAVED_REPORTS.items():
+        record(f"export:{name}", export_report(report(facts), f"{root}/reporting_exports", name))
+    return spark.createDataFrame(steps, "step string, row_count bigint")
+
+
+def _read_if_exists(spark: SparkSession, path: str):
+    from ledgerspark.operators.incremental import read_store
+
+    return read_store(spark, path)

@@ -25,6 +25,18 @@ def write_table(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
+def replace_table(df: DataFrame, target: str, staging: str) -> DataFrame:
+    """Replace ``target`` with ``df`` even when ``df`` reads from ``target``.
+
+    The result is first written to ``staging`` and then copied over the
+    target, so the target is only replaced after the new content is complete.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def month_label(date_col: Column | str) -> Column:
     """Partition value for a business date: 'yyyy-MM', NULL for a NULL date."""
     c = F.col(date_col) if isinstance(date_col, str) else date_col
