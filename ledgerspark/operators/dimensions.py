@@ -36,6 +36,9 @@ class Dimensions:
     rates: DataFrame  # first-of-month rates into the reporting currency, all rate types
 
 
+# Raw extracts the dimensions are built from.
+DIMENSION_SOURCES = ("raw_chart_of_accounts", "raw_cost_centers", "raw_legal_entities", "raw_fx_rates")
+
 # Largest lookup that fact builds broadcast; beyond it Spark shuffles both sides.
 MAX_BROADCAST_ROWS = 2_000_000
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import bounded_broadcast
 
-ONE_RATE = F.lit(1).cast("decimal(18,8)")
+
+def _one_rate() -> Column:
+    return F.lit(1).cast("decimal(18,8)")
 
 
 def first_of_month_rates(fx: DataFrame, reporting_currency: str = "USD") -> DataFrame:
@@ -61,7 +63,7 @@ def join_rate(df: DataFrame, rates: DataFrame, currency_col: str, date_col: str,
 
 def converted(amount: Column, rate: Column) -> Column:
     """Amount (at most 17 integer digits) times the rate, 1.0 when missing: exact decimal(38,10)."""
-    return amount.cast("decimal(19,2)") * F.coalesce(rate, ONE_RATE)
+    return amount.cast("decimal(19,2)") * F.coalesce(rate, _one_rate())
 
 
 def convert_currency(

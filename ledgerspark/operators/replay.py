@@ -28,12 +28,16 @@ import bisect
 import datetime as dt
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerspark.operators.incremental import latest_per_key
-from ledgerspark.session import bounded_broadcast
+
+def _small_frame(spark: SparkSession, columns: dict[str, tuple[pa.DataType, list]]) -> DataFrame:
+    """A DataFrame from short driver-side columns (one value per day or date), via Arrow."""
+    return spark.createDataFrame(pa.table({n: pa.array(v, t) for n, (t, v) in columns.items()}))
+
 
 # Upper bound on the redated deliveries folded on the driver.
 MAX_DRIVER_ROWS = 1_000_000
@@ -92,49 +96,60 @@ def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col:
         F.col(date_col).alias("_p"),
         F.col(ts_col).alias("_ext"),
         F.to_date(ts_col).alias("_ext_day"),
-    )
-    per_day = base.groupBy("_ext_day").agg(F.max("_p").alias("_pmax")).orderBy("_ext_day").collect()
-    days = [r["_ext_day"] for r in per_day]
-    if not days:
-        empty_runs = spark.createDataFrame([], "_ext_day date, _k int, _cutoff date")
-        empty_last = spark.createDataFrame([], "_p date, _last_k int")
-        return ReplayPlan(empty_runs, empty_last, None)
-    first_max = per_day[0]["_pmax"]
-
-    ids = base.groupBy("_id").agg(
-        F.min("_p").alias("_pmin"),
-        F.max("_p").alias("_pmax"),
-        F.sum(F.col("_p").isNull().cast("long")).alias("_nulls"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_ext_day").alias("_fs"),
-    )
-    simple = ((F.col("_nulls") == 0) & (F.col("_pmin") == F.col("_pmax"))) | (F.col("_nulls") == F.col("_n"))
-    sp = {r["_fs"]: r["_m"] for r in ids.where(simple).groupBy("_fs").agg(F.max("_pmax").alias("_m")).collect()}
-    sp_run, cur = [], None
-    for d in days:
-        v = sp.get(d)
-        if v is not None and (cur is None or v > cur):
-            cur = v
-        sp_run.append(cur)
-    sp_df = spark.createDataFrame(list(zip(days, sp_run)), "_fs date, _sp date")
-    relevant = (
-        ids.where(~simple)
-        .join(F.broadcast(sp_df), "_fs", "left")
-        .where(F.col("_sp").isNull() | (F.col("_pmax") > F.col("_sp")))
-        .select("_id")
-    )
-    complex_rows_df = base.join(bounded_broadcast(relevant), "_id", "left_semi").select("_id", "_ext", "_ext_day", "_p").distinct()
-    n = complex_rows_df.count()
-    if n > MAX_DRIVER_ROWS:
+    ).persist()
+    try:
+        # (extraction day, business date) pairs: bounded by calendar days, not by rows
+        pairs = base.groupBy("_ext_day", "_p").agg(F.count(F.lit(1)).alias("_n")).collect()
+        days = sorted({r["_ext_day"] for r in pairs if r["_ext_day"] is not None})
+        if not days:
+            empty_runs = _small_frame(spark, {"_ext_day": (pa.date32(), []), "_k": (pa.int32(), []), "_cutoff": (pa.date32(), [])})
+            empty_last = _small_frame(spark, {"_p": (pa.date32(), []), "_last_k": (pa.int32(), [])})
+            return ReplayPlan(empty_runs, empty_last, None)
+        first_max = max((r["_p"] for r in pairs if r["_ext_day"] == days[0] and r["_p"] is not None), default=None)
+        dates = sorted({r["_p"] for r in pairs if r["_p"] is not None})
+
+        ids = base.groupBy("_id").agg(
+            F.min("_p").alias("_pmin"),
+            F.max("_p").alias("_pmax"),
+            F.sum(F.col("_p").isNull().cast("long")).alias("_nulls"),
+            F.count(F.lit(1)).alias("_n"),
+            F.min("_ext_day").alias("_fs"),
+        )
+        simple = ((F.col("_nulls") == 0) & (F.col("_pmin") == F.col("_pmax"))) | (F.col("_nulls") == F.col("_n"))
+        sp = {r["_fs"]: r["_m"] for r in ids.where(simple).groupBy("_fs").agg(F.max("_pmax").alias("_m")).collect()}
+        sp_run, cur = [], None
+        for d in days:
+            v = sp.get(d)
+            if v is not None and (cur is None or v > cur):
+                cur = v
+            sp_run.append(cur)
+        sp_df = _small_frame(spark, {"_fs": (pa.date32(), days), "_sp": (pa.date32(), sp_run)})
+        relevant = (
+            ids.where(~simple)
+            .join(F.broadcast(sp_df), "_fs", "left")
+            .where(F.col("_sp").isNull() | (F.col("_pmax") > F.col("_sp")))
+            .select("_id")
+        )
+        complex_rows = (
+            base.join(relevant, "_id", "left_semi")
+            .select("_id", "_ext", "_ext_day", "_p")
+            .distinct()
+            .limit(MAX_DRIVER_ROWS + 1)
+            .collect()
+        )
+    finally:
+        base.unpersist()
+    if len(complex_rows) > MAX_DRIVER_ROWS:
         raise RuntimeError(
-            f"{n} redated deliveries exceed the driver-side bound of {MAX_DRIVER_ROWS}; "
+            f"more than {MAX_DRIVER_ROWS} redated deliveries; "
             "run the daily loads one by one with refresh_fact instead"
         )
-    complex_rows = [tuple(r) for r in complex_rows_df.collect()]
+    complex_rows = [tuple(r) for r in complex_rows]
     cutoffs = _fold(days, sp_run, complex_rows, first_max, lookback)
 
-    runs = spark.createDataFrame(
-        [(d, k + 1, c) for k, (d, c) in enumerate(zip(days, cutoffs))], "_ext_day date, _k int, _cutoff date"
+    runs = _small_frame(
+        spark,
+        {"_ext_day": (pa.date32(), days), "_k": (pa.int32(), list(range(1, len(days) + 1))), "_cutoff": (pa.date32(), cutoffs)},
     )
     # last load admitting a date p: max k >= 2 with cutoff_k <= p
     pairs = sorted((c, k + 1) for k, c in enumerate(cutoffs) if k >= 1 and c is not None)
@@ -143,12 +158,11 @@ def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col:
     for _, k in pairs:
         best = k if best is None or k > best else best
         prefix.append(best)
-    dates = [r[0] for r in base.select("_p").where(F.col("_p").isNotNull()).distinct().collect()]
     last = []
     for p in dates:
         i = bisect.bisect_right(cs, p) - 1
         last.append((p, prefix[i] if i >= 0 else None))
-    last_df = spark.createDataFrame(last, T.StructType([T.StructField("_p", T.DateType()), T.StructField("_last_k", T.IntegerType())]))
+    last_df = _small_frame(spark, {"_p": (pa.date32(), [p for p, _ in last]), "_last_k": (pa.int32(), [k for _, k in last])})
     return ReplayPlan(runs, last_df, days[0])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.config import FinanceConfig, default_config
 from ledgerspark.operators import facts as fct
 from ledgerspark.operators import staging
-from ledgerspark.operators.dimensions import Dimensions, build_dimensions
+from ledgerspark.operators.dimensions import DIMENSION_SOURCES, Dimensions, build_dimensions
 from ledgerspark.sources.raw import RAW_TABLES, read_source
 
 
@@ -51,7 +51,7 @@ class FinanceModel:
 
     @cached_property
     def dims(self) -> Dimensions:
-        return build_dimensions(self.spark, self.raw_tables, self.cfg)
+        return build_dimensions(self.spark, {n: self.raw(n) for n in DIMENSION_SOURCES}, self.cfg)
 
     @cached_property
     def journal_rows(self) -> DataFrame:
