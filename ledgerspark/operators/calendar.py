@@ -58,6 +58,24 @@ def dim_fiscal_calendar(spark: SparkSession, cfg: FinanceConfig) -> DataFrame:
     return with_period_flags(cal, "calendar_date", cfg)
 
 
+def with_calendar_labels(df: DataFrame, date_col: str, cfg: FinanceConfig, labels: list[str]) -> DataFrame:
+    """Add the fiscal calendar's labels for ``date_col``, NULL outside the calendar.
+
+    Gives exactly what a lookup in :func:`dim_fiscal_calendar` on the date
+    key gives, as a projection: no join and no broadcast.
+    """
+    s = cfg.fiscal_year_start_month
+    d = F.col(date_col)
+    inside = (d >= F.lit(cfg.spine_start)) & (d < F.lit(cfg.spine_end))
+    build = {
+        "fiscal_year": lambda: fiscal_year(d, s),
+        "fiscal_quarter": lambda: fiscal_quarter(d),
+        "fiscal_period": lambda: fiscal_period(d, s),
+        "fiscal_period_name": lambda: fiscal_period_name(d),
+    }
+    return df.withColumns({name: F.when(inside, build[name]()) for name in labels})
+
+
 def label_fiscal_periods(dates: DataFrame, date_col: str, cfg: FinanceConfig) -> DataFrame:
     """Fiscal labels computed from each distinct non-NULL date itself.
 

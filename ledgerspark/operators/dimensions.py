@@ -34,6 +34,7 @@ class Dimensions:
     entities: DataFrame
     calendar: DataFrame
     rates: DataFrame  # first-of-month rates into the reporting currency, all rate types
+    cfg: FinanceConfig
 
 
 # Raw extracts the dimensions are built from.
@@ -69,5 +70,6 @@ def build_dimensions(spark: SparkSession, raw: dict[str, DataFrame], cfg: Financ
     spine_days = (cfg.spine_end - cfg.spine_start).days
     return Dimensions(
         calendar=F.broadcast(calendar) if spine_days <= MAX_BROADCAST_ROWS else calendar,
+        cfg=cfg,
         **hinted,
     )

@@ -2,7 +2,8 @@
 
 Every join is a left join on a small lookup that ``build_dimensions`` hinted
 for broadcast after a size check, so the fact is streamed once and never
-shuffled.  Unmatched rows keep
+shuffled.  Fiscal labels come from the calendar's own rules, applied only to
+dates inside the calendar, which equals a lookup of the calendar by date key.  Unmatched rows keep
 NULL attributes; a lookup key with several rows repeats the fact row (two
 rate types on one day double a line, as in the original model).
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import date_key, surrogate_key
+from ledgerspark.operators.calendar import with_calendar_labels
 from ledgerspark.operators.dimensions import Dimensions
 from ledgerspark.operators.fx import converted, join_rate
 
@@ -49,8 +51,9 @@ def _lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, cols: di
     return df.join(d, F.col(left_key) == F.col("_k"), "left").drop("_k")
 
 
-def _with_calendar(df: DataFrame, calendar: DataFrame, cols: list[str]) -> DataFrame:
-    return _lookup(df, calendar, "date_key", "date_key", {c: c for c in cols})
+def _with_calendar(df: DataFrame, dims: Dimensions, date_col: str, cols: list[str]) -> DataFrame:
+    """Fiscal labels of the calendar day; dates outside the calendar keep NULL labels."""
+    return with_calendar_labels(df, date_col, dims.cfg, cols)
 
 
 def journal_fact_rows(stg: DataFrame, dims: Dimensions) -> DataFrame:
@@ -90,7 +93,7 @@ def journal_fact_rows(stg: DataFrame, dims: Dimensions) -> DataFrame:
         "entity_name": "entity_name",
         "entity_country": "entity_country",
     })
-    gl = _with_calendar(gl, dims.calendar, ["fiscal_year", "fiscal_quarter", "fiscal_period", "fiscal_period_name"])
+    gl = _with_calendar(gl, dims, "posting_date", ["fiscal_year", "fiscal_quarter", "fiscal_period", "fiscal_period_name"])
     gl = join_rate(gl, dims.rates, "currency_code", "posting_date")
     gl = gl.withColumn("reporting_amount", converted(F.col("net_amount"), F.col("exchange_rate")))
     return gl.select(*JOURNAL_COLUMNS, "extracted_at")
@@ -123,7 +126,7 @@ def invoice_fact_rows(stg: DataFrame, dims: Dimensions) -> DataFrame:
         "entity_name": "entity_name",
         "entity_country": "entity_country",
     })
-    inv = _with_calendar(inv, dims.calendar, ["fiscal_year", "fiscal_quarter", "fiscal_period_name"])
+    inv = _with_calendar(inv, dims, "invoice_date", ["fiscal_year", "fiscal_quarter", "fiscal_period_name"])
     inv = join_rate(inv, dims.rates, "currency_code", "invoice_date")
     inv = inv.withColumn("net_amount_usd", converted(F.col("net_amount"), F.col("exchange_rate")))
     return inv.select(*INVOICE_COLUMNS, "extracted_at")
@@ -153,5 +156,5 @@ def fct_budget(stg: DataFrame, dims: Dimensions) -> DataFrame:
         "cost_center_name": "cost_center_name",
         "division": "division",
     })
-    bud = _with_calendar(bud, dims.calendar, ["fiscal_year", "fiscal_quarter", "fiscal_period_name"])
+    bud = _with_calendar(bud, dims, "budget_date", ["fiscal_year", "fiscal_quarter", "fiscal_period_name"])
     return bud.select(*BUDGET_COLUMNS)

@@ -1,11 +1,11 @@
 per_run AS (
     SELECT extract_date, account_number,
-           arg_max(account_name, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS account_name,
-           arg_max(account_category, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS account_category,
-           arg_max(account_sub_category, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS account_sub_category,
-           arg_max(financial_statement, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS financial_statement,
-           arg_max(normal_balance, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS normal_balance,
-           arg_max(is_active, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS is_active,
+           arg_max_null(account_name, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS account_name,
+           arg_max_null(account_category, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS account_category,
+           arg_max_null(account_sub_category, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS account_sub_category,
+           arg_max_null(financial_statement, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS financial_statement,
+           arg_max_null(normal_balance, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS normal_balance,
+           arg_max_null(is_active, (updated_at, account_name, account_category, account_sub_category, financial_statement, normal_balance, is_active)) AS is_active,
            max(updated_at) AS updated_at
     FROM raw_chart_of_accounts_extracts GROUP BY 1, 2
 ),

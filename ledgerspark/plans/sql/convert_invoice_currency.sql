@@ -1,6 +1,6 @@
 one_rate AS (
     SELECT from_currency, rate_date,
-           arg_min(exchange_rate, (rate_type, exchange_rate IS NULL, exchange_rate)) AS exchange_rate
+           arg_min_null(exchange_rate, (rate_type, exchange_rate IS NULL, exchange_rate)) AS exchange_rate
     FROM rates GROUP BY from_currency, rate_date
 ),
 q AS (

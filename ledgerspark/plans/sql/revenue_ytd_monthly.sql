@@ -7,5 +7,5 @@ ytd AS (
     FROM cal c JOIN daily a ON year(a.ds) = year(c.calendar_date) AND a.ds <= c.calendar_date
     GROUP BY 1
 )
-SELECT CAST(date_trunc('month', d) AS DATE) AS metric_time__month, CAST(arg_min(v, d) AS DECIMAL(38,10)) AS revenue_ytd
+SELECT CAST(date_trunc('month', d) AS DATE) AS metric_time__month, CAST(arg_min_null(v, d) AS DECIMAL(38,10)) AS revenue_ytd
 FROM ytd GROUP BY 1

@@ -1,7 +1,7 @@
 latest AS (
     SELECT journal_number, line_number, company_code,
-           arg_max(debit_amount, (extracted_at, debit_amount, credit_amount)) AS debit_amount,
-           arg_max(credit_amount, (extracted_at, debit_amount, credit_amount)) AS credit_amount
+           arg_max_null(debit_amount, (extracted_at, debit_amount, credit_amount)) AS debit_amount,
+           arg_max_null(credit_amount, (extracted_at, debit_amount, credit_amount)) AS credit_amount
     FROM stg_gl WHERE journal_number IS NOT NULL GROUP BY 1, 2, 3
 ),
 j AS (

@@ -10,12 +10,11 @@ def _plan(df):
 
 
 def test_fact_build_broadcasts_lookups(spark, data_root):
-    df = jobs.build_journal_fact.__wrapped__ if hasattr(jobs.build_journal_fact, "__wrapped__") else None
     from ledgerspark.plans.model import FinanceModel
 
     m = FinanceModel(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(m.journal)
-    assert plan.count("BroadcastHashJoin") == 5
+    assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
