@@ -32,7 +32,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.incremental import latest_per_key
 
 def _small_frame(spark: SparkSession, columns: dict[str, tuple[pa.DataType, list]]) -> DataFrame:
     """A DataFrame from short driver-side columns (one value per day or date), via Arrow."""
@@ -64,7 +63,7 @@ def _fold(days, sp_run, complex_rows, first_max, lookback):
     for key, ext, ext_day, p in complex_rows:
         by_id.setdefault(key, []).append((ext, ext_day, p))
     for v in by_id.values():
-        v.sort(key=lambda t: t[0])
+        v.sort(key=lambda t: (t[0], t[2] is not None, t[2] or dt.date.min))
     cutoffs = [None]
     m = first_max
     for k in range(1, len(days)):
@@ -88,6 +87,35 @@ def _fold(days, sp_run, complex_rows, first_max, lookback):
     return cutoffs
 
 
+def _fold_distributed(days, sp_run, complex_df: DataFrame, first_max, lookback):
+    """The same fold as :func:`_fold`, with the redated deliveries kept on the executors.
+
+    Used when there are too many such deliveries to bring to the driver: each
+    load is one small aggregation over them.
+    """
+    cutoffs = [None]
+    m = first_max
+    for k in range(1, len(days)):
+        if m is None:
+            cutoffs.append(None)
+            continue
+        c = m - dt.timedelta(days=lookback)
+        cutoffs.append(c)
+        best = sp_run[k] if sp_run[k] is not None and sp_run[k] >= c else None
+        latest = (
+            complex_df.where((F.col("_ext_day") <= F.lit(days[k])) & (F.col("_p") >= F.lit(c)))
+            .groupBy("_id")
+            .agg(F.max(F.struct("_ext", "_p")).alias("_v"))
+            .agg(F.max("_v._p").alias("_m"))
+            .first()["_m"]
+        )
+        if latest is not None and (best is None or latest > best):
+            best = latest
+        m = best
+    complex_df.unpersist()
+    return cutoffs
+
+
 def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col: str = "extracted_at") -> ReplayPlan:
     """Work out every load's cutoff from the source rows (``key``, ``date_col``, ``ts_col``)."""
     spark = rows.sparkSession
@@ -97,16 +125,23 @@ def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col:
         F.col(ts_col).alias("_ext"),
         F.to_date(ts_col).alias("_ext_day"),
     ).persist()
+    ids = None
     try:
-        # (extraction day, business date) pairs: bounded by calendar days, not by rows
-        pairs = base.groupBy("_ext_day", "_p").agg(F.count(F.lit(1)).alias("_n")).collect()
-        days = sorted({r["_ext_day"] for r in pairs if r["_ext_day"] is not None})
+        # per extraction day the latest business date, and the distinct business
+        # dates: both bounded by the calendar, not by the number of rows
+        summary = (
+            base.groupBy("_ext_day").agg(F.max("_p").alias("_p")).select(F.lit("day").alias("_kind"), "_ext_day", "_p")
+            .unionByName(base.select(F.lit("date").alias("_kind"), F.lit(None).cast("date").alias("_ext_day"), "_p").distinct())
+            .collect()
+        )
+        day_max = {r["_ext_day"]: r["_p"] for r in summary if r["_kind"] == "day" and r["_ext_day"] is not None}
+        days = sorted(day_max)
         if not days:
             empty_runs = _small_frame(spark, {"_ext_day": (pa.date32(), []), "_k": (pa.int32(), []), "_cutoff": (pa.date32(), [])})
             empty_last = _small_frame(spark, {"_p": (pa.date32(), []), "_last_k": (pa.int32(), [])})
             return ReplayPlan(empty_runs, empty_last, None)
-        first_max = max((r["_p"] for r in pairs if r["_ext_day"] == days[0] and r["_p"] is not None), default=None)
-        dates = sorted({r["_p"] for r in pairs if r["_p"] is not None})
+        first_max = day_max[days[0]]
+        dates = sorted(r["_p"] for r in summary if r["_kind"] == "date" and r["_p"] is not None)
 
         ids = base.groupBy("_id").agg(
             F.min("_p").alias("_pmin"),
@@ -114,7 +149,7 @@ def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col:
             F.sum(F.col("_p").isNull().cast("long")).alias("_nulls"),
             F.count(F.lit(1)).alias("_n"),
             F.min("_ext_day").alias("_fs"),
-        )
+        ).persist()
         simple = ((F.col("_nulls") == 0) & (F.col("_pmin") == F.col("_pmax"))) | (F.col("_nulls") == F.col("_n"))
         sp = {r["_fs"]: r["_m"] for r in ids.where(simple).groupBy("_fs").agg(F.max("_pmax").alias("_m")).collect()}
         sp_run, cur = [], None
@@ -130,22 +165,16 @@ def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col:
             .where(F.col("_sp").isNull() | (F.col("_pmax") > F.col("_sp")))
             .select("_id")
         )
-        complex_rows = (
-            base.join(relevant, "_id", "left_semi")
-            .select("_id", "_ext", "_ext_day", "_p")
-            .distinct()
-            .limit(MAX_DRIVER_ROWS + 1)
-            .collect()
-        )
+        complex_df = base.join(relevant, "_id", "left_semi").select("_id", "_ext", "_ext_day", "_p").distinct()
+        complex_rows = complex_df.limit(MAX_DRIVER_ROWS + 1).collect()
+        if len(complex_rows) > MAX_DRIVER_ROWS:
+            cutoffs = _fold_distributed(days, sp_run, complex_df.persist(), first_max, lookback)
+        else:
+            cutoffs = _fold(days, sp_run, [tuple(r) for r in complex_rows], first_max, lookback)
     finally:
         base.unpersist()
-    if len(complex_rows) > MAX_DRIVER_ROWS:
-        raise RuntimeError(
-            f"more than {MAX_DRIVER_ROWS} redated deliveries; "
-            "run the daily loads one by one with refresh_fact instead"
-        )
-    complex_rows = [tuple(r) for r in complex_rows]
-    cutoffs = _fold(days, sp_run, complex_rows, first_max, lookback)
+        if ids is not None:
+            ids.unpersist()
 
     runs = _small_frame(
         spark,
@@ -177,22 +206,24 @@ def _annotate(rows: DataFrame, plan: ReplayPlan, date_col: str, ts_col: str) ->
 def replay_final(fact_rows: DataFrame, plan: ReplayPlan, key: str, date_col: str, ts_col: str = "extracted_at") -> DataFrame:
     """The stored fact after the last load, from all fact rows (with ``ts_col``).
 
-    Keys loaded by some later load keep one row, their latest admitted
-    delivery; keys only stored by the first load keep all their rows.
+    Each row is tagged with the last load that admits it (its cutoff is on or
+    before the row's date and the row was delivered by then).  A key's final
+    row was upserted by the last load admitting any of its rows, and the rows
+    of that load's batch for the key are exactly those carrying the key's
+    highest tag; so the final row is ``max(struct(tag, delivery time, ...))``
+    per key, a single partially aggregated reduction.  Keys no later load
+    touches keep every row the first load stored (first-day deliveries only).
     """
     cols = fact_rows.columns
     ann = _annotate(fact_rows, plan, date_col, ts_col)
-    last_k = ann.groupBy(key).agg(F.max("_row_k").alias("_kx"))
-    ann = ann.join(last_k, key)
-    runs = F.broadcast(plan.runs.select(F.col("_k").alias("_kx"), F.col("_ext_day").alias("_dx"), F.col("_cutoff").alias("_cx")))
-    loaded = (
-        ann.where(F.col("_kx").isNotNull())
-        .join(runs, "_kx")
-        .where((F.col("_ext_day") <= F.col("_dx")) & (F.col(date_col) >= F.col("_cx")))
-        .select(*cols)
+    rest = [c for c in cols if c not in (key, ts_col)]
+    best = (
+        ann.where(F.col("_row_k").isNotNull())
+        .groupBy(key)
+        .agg(F.max(F.struct("_row_k", ts_col, *rest)).alias("_r"))
     )
-    loaded = latest_per_key(loaded, key, ts_col)
-    first_only = ann.where(F.col("_kx").isNull() & (F.col("_k0") == 1)).select(*cols)
+    loaded = best.select(key, *[F.col(f"_r.{c}").alias(c) for c in [ts_col, *rest]]).select(*cols)
+    first_only = ann.where(F.col("_k0") == 1).select(*cols).join(best.select(key), key, "left_anti")
     return loaded.unionByName(first_only)
 
 
