@@ -48,12 +48,19 @@ def write_by_month(df: DataFrame, target: str, date_col: str, mode: str = "overw
 
     Rows are range-partitioned by date before the write, so each task writes a
     few adjacent months and the files inside a month are sorted by date; a
-    reader that filters on the month column prunes the other folders.  With
+    reader that filters on the month column prunes the other folders.  A hash
+    of the row breaks ties in the range key, so even a single date holding a
+    large share of the rows is split over several tasks.  With
     ``mode='dynamic'`` only the months present in ``df`` are replaced.
     """
     out = df.withColumn(MONTH_COLUMN, month_label(date_col))
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    out = out.repartitionByRange(parts, MONTH_COLUMN, date_col).sortWithinPartitions(MONTH_COLUMN, date_col)
+    out = (
+        out.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
+        .repartitionByRange(parts, MONTH_COLUMN, date_col, "_spread")
+        .sortWithinPartitions(MONTH_COLUMN, date_col)
+        .drop("_spread")
+    )
     writer = out.write.partitionBy(MONTH_COLUMN)
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
