@@ -46,7 +46,11 @@ def journal_entry_id() -> F.Column:
     return surrogate_key("journal_number", "line_number", "company_code")
 
 
-def _lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, cols: dict[str, str]) -> DataFrame:
+def enrich_dimension(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, cols: dict[str, str]) -> DataFrame:
+    """Left-join ``dim`` on ``left_key = dim_key`` and copy ``cols`` (source -> output name).
+
+    Unmatched rows keep NULL attributes; a key repeated in ``dim`` repeats the row.
+    """
     d = dim.select(F.col(dim_key).alias("_k"), *[F.col(src).alias(dst) for src, dst in cols.items()])
     return df.join(d, F.col(left_key) == F.col("_k"), "left").drop("_k")
 
@@ -74,7 +78,7 @@ def journal_fact_rows(stg: DataFrame, dims: Dimensions) -> DataFrame:
         "created_at",
         "extracted_at",
     )
-    gl = _lookup(gl, dims.accounts, "account_id", "account_id", {
+    gl = enrich_dimension(gl, dims.accounts, "account_id", "account_id", {
         "account_name": "account_name",
         "account_number": "account_number",
         "account_category": "account_category",
@@ -83,13 +87,13 @@ def journal_fact_rows(stg: DataFrame, dims: Dimensions) -> DataFrame:
         "is_revenue_account": "is_revenue_account",
         "is_expense_account": "is_expense_account",
     })
-    gl = _lookup(gl, dims.cost_centers, "cost_center_id", "cost_center_id", {
+    gl = enrich_dimension(gl, dims.cost_centers, "cost_center_id", "cost_center_id", {
         "cost_center_name": "cost_center_name",
         "department": "department",
         "division": "division",
         "business_unit": "business_unit",
     })
-    gl = _lookup(gl, dims.entities, "entity_id", "entity_id", {
+    gl = enrich_dimension(gl, dims.entities, "entity_id", "entity_id", {
         "entity_name": "entity_name",
         "entity_country": "entity_country",
     })
@@ -122,7 +126,7 @@ def invoice_fact_rows(stg: DataFrame, dims: Dimensions) -> DataFrame:
         "created_at",
         "extracted_at",
     )
-    inv = _lookup(inv, dims.entities, "entity_id", "entity_id", {
+    inv = enrich_dimension(inv, dims.entities, "entity_id", "entity_id", {
         "entity_name": "entity_name",
         "entity_country": "entity_country",
     })
@@ -148,11 +152,11 @@ def fct_budget(stg: DataFrame, dims: Dimensions) -> DataFrame:
         "budget_amount",
         "forecast_amount",
     )
-    bud = _lookup(bud, dims.accounts, "account_id", "account_id", {
+    bud = enrich_dimension(bud, dims.accounts, "account_id", "account_id", {
         "account_name": "account_name",
         "account_category": "account_category",
     })
-    bud = _lookup(bud, dims.cost_centers, "cost_center_id", "cost_center_id", {
+    bud = enrich_dimension(bud, dims.cost_centers, "cost_center_id", "cost_center_id", {
         "cost_center_name": "cost_center_name",
         "division": "division",
     })
