@@ -250,3 +250,20 @@ def replay_missed(rows: DataFrame, plan: ReplayPlan, key: str, date_col: str, ts
             "cutoff",
         )
     )
+
+
+def replay_load_history(rows: DataFrame, plan: ReplayPlan, date_col: str, ts_col: str = "extracted_at") -> DataFrame:
+    """Per load: number, extraction day, cutoff, rows delivered that day and those behind the cutoff.
+
+    A delivered row is behind the cutoff when it is undated or dated before the
+    load's cutoff; the first load (no cutoff) stores everything.
+    """
+    runs = F.broadcast(plan.runs)
+    day_rows = rows.select(F.to_date(ts_col).alias("_ext_day"), F.col(date_col).alias("_p")).join(runs, "_ext_day")
+    behind = F.col("_cutoff").isNotNull() & (F.col("_p").isNull() | (F.col("_p") < F.col("_cutoff")))
+    return day_rows.groupBy(
+        F.col("_k").alias("load_number"), F.col("_ext_day").alias("extraction_day"), F.col("_cutoff").alias("cutoff")
+    ).agg(
+        F.count(F.lit(1)).alias("lines_delivered"),
+        F.sum(behind.cast("long")).alias("lines_behind_cutoff"),
+    )

@@ -19,7 +19,7 @@ from ledgerspark.operators.calendar import label_fiscal_periods as _label_dates
 from ledgerspark.operators.facts import INVOICE_COLUMNS, JOURNAL_COLUMNS, journal_entry_id
 from ledgerspark.operators.fx import convert_currency
 from ledgerspark.operators.metrics import query_metrics
-from ledgerspark.operators.replay import plan_replay, replay_final, replay_missed
+from ledgerspark.operators.replay import plan_replay, replay_final, replay_load_history, replay_missed
 from ledgerspark.plans.model import FinanceModel
 from ledgerspark.session import bounded_broadcast, fresh_dir
 from ledgerspark.sources.raw import load_seed, read_source
@@ -605,8 +605,11 @@ def nightly_build(spark: SparkSession, location: str, root: str | None = None) -
     record("fct_budget", write_table(m.budget, f"{root}/fct_budget"))
     journal = refresh_fact(spark, f"{root}/fct_journal_entries", m.journal_rows, "journal_entry_id", "posting_date", m.cfg.lookback_days, "append_new_columns")
     record("fct_journal_entries", journal)
+    record("tests:fct_journal_entries", write_table(journal_tests(m, journal.select(*JOURNAL_COLUMNS)), f"{root}/tests_journal"))
     invoices = refresh_fact(spark, f"{root}/fct_invoices", m.invoice_rows, "invoice_id", "invoice_date", m.cfg.lookback_days, None)
     record("fct_invoices", invoices)
+    invoice_tests = quality.key_test_results("build_invoice_fact", invoices, ["invoice_id"], ["invoice_id", "invoice_date"])
+    record("tests:fct_invoices", write_table(invoice_tests, f"{root}/tests_invoices"))
     snap = history.snapshot_run(
         _read_if_exists(spark, f"{root}/snap_chart_of_accounts"), m.raw("raw_chart_of_accounts")
     )
@@ -625,3 +628,63 @@ def _read_if_exists(spark: SparkSession, path: str):
     from ledgerspark.operators.incremental import read_store
 
     return read_store(spark, path)
+
+
+# ---------------------------------------------------------------- load and conversion diagnostics
+
+
+def journal_load_history(spark: SparkSession, location: str) -> DataFrame:
+    """One row per daily load of the journal fact: what arrived and what the lookback turned away.
+
+    ``load_number`` counts loads from 1 in extraction-day order; ``cutoff`` is the
+    load's lookback cutoff (NULL for the first load, which stores everything);
+    ``lines_delivered`` counts the ledger rows extracted that day and
+    ``lines_behind_cutoff`` those among them dated before the cutoff or undated,
+    which that load does not upsert.
+    """
+    m = _model(spark, location)
+    plan = _journal_replay(m)
+    keys = m.stg_gl.select("posting_date", "extracted_at")
+    return replay_load_history(keys, plan, "posting_date")
+
+
+def fx_fallback_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Amounts converted at the 1.0 fallback because no usable first-of-month rate exists.
+
+    Per foreign currency and month: the ledger lines and invoice rows whose
+    currency has no non-NULL rate into the reporting currency dated the first of
+    their month, with the sums of their unconverted net amounts.
+    """
+    m = _model(spark, location)
+    rc = m.cfg.reporting_currency
+    usable = (
+        m.stg_fx.where((F.col("to_currency") == rc) & (F.dayofmonth("rate_date") == 1) & F.col("exchange_rate").isNotNull())
+        .select(F.col("from_currency").alias("currency_code"), F.col("rate_date").alias("month"))
+        .distinct()
+    )
+
+    def uncovered(df: DataFrame, date_col: str, net: F.Column, rows_name: str, amount_name: str) -> DataFrame:
+        used = df.where(F.col("currency_code").isNotNull() & F.col(date_col).isNotNull() & (F.col("currency_code") != rc))
+        used = used.select("currency_code", F.trunc(date_col, "month").alias("month"), net.alias("_net"))
+        return (
+            used.join(bounded_broadcast(usable), ["currency_code", "month"], "left_anti")
+            .groupBy("currency_code", "month")
+            .agg(F.count(F.lit(1)).alias(rows_name), F.sum("_net").cast("decimal(38,2)").alias(amount_name))
+        )
+
+    ledger = uncovered(m.stg_gl, "posting_date", F.col("debit_amount") - F.col("credit_amount"), "ledger_lines", "ledger_net_amount")
+    invoices = uncovered(
+        m.stg_invoices, "invoice_date",
+        F.col("invoice_amount") - F.col("discount_amount") - F.col("return_amount"), "invoice_rows", "invoice_net_amount",
+    )
+    from ledgerspark.operators.metrics import align_on_keys
+
+    out = align_on_keys([ledger, invoices], ["currency_code", "month"])
+    return out.select(
+        "currency_code",
+        "month",
+        F.coalesce("ledger_lines", F.lit(0)).cast("long").alias("ledger_lines"),
+        F.coalesce("ledger_net_amount", F.lit(0).cast("decimal(38,2)")).alias("ledger_net_amount"),
+        F.coalesce("invoice_rows", F.lit(0)).cast("long").alias("invoice_rows"),
+        F.coalesce("invoice_net_amount", F.lit(0).cast("decimal(38,2)")).alias("invoice_net_amount"),
+    )

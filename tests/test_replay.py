@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.facts import journal_entry_id
 from ledgerspark.operators.incremental import refresh_fact
-from ledgerspark.operators.replay import plan_replay, replay_final, replay_missed
+from ledgerspark.operators.replay import plan_replay, replay_final, replay_load_history, replay_missed
 from ledgerspark.plans.model import FinanceModel
 
 D = dt.date
 T = dt.datetime
 
 
-def simulate(rows, lookback=3):
+def simulate(rows, lookback=3, cutoffs=None):
     """Run every daily load one after another; rows are (id, date, extracted_at, row_id)."""
     days = sorted({r[2].date() for r in rows})
     store, first_cutoff = {}, {}
+    cutoffs = {} if cutoffs is None else cutoffs
     for k, day in enumerate(days):
         seen = [r for r in rows if r[2].date() <= day]
         if k == 0:
@@ -27,6 +28,7 @@ def simulate(rows, lookback=3):
             continue
         dates = [r[1] for rs in store.values() for r in rs if r[1] is not None]
         cutoff = max(dates) - dt.timedelta(days=lookback) if dates else None
+        cutoffs[day] = cutoff
         for r in rows:
             if r[2].date() == day and r[0] not in first_cutoff and r[0] not in {x[0] for x in rows if x[2].date() < day}:
                 first_cutoff[r[0]] = cutoff
@@ -52,6 +54,17 @@ def _compare(spark, rows, lookback=3):
         got.setdefault(r.id, []).append((r.p, r.extracted_at))
     want = {k: [(r[1], r[2]) for r in v] for k, v in store.items()}
     assert {k: sorted(v, key=str) for k, v in got.items()} == {k: sorted(v, key=str) for k, v in want.items()}
+    cutoffs = {}
+    simulate(rows, lookback, cutoffs)
+    history = {r.extraction_day: r for r in replay_load_history(df, plan, "p").collect()}
+    days = sorted({r[2].date() for r in rows})
+    assert sorted(history) == days
+    for n, day in enumerate(days, start=1):
+        h = history[day]
+        delivered = [r for r in rows if r[2].date() == day]
+        cut = cutoffs.get(day)
+        assert (h.load_number, h.cutoff, h.lines_delivered) == (n, cut, len(delivered))
+        assert h.lines_behind_cutoff == (0 if cut is None else sum(1 for r in delivered if r[1] is None or r[1] < cut))
     missed = {r.id: (r.first_seen, r.p, r.cutoff) for r in replay_missed(df, plan, "id", "p").collect()}
     all_ids = {r[0] for r in rows}
     assert set(missed) == all_ids - set(want)
