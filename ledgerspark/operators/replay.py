@@ -223,8 +223,12 @@ def replay_final(fact_rows: DataFrame, plan: ReplayPlan, key: str, date_col: str
         .agg(F.max(F.struct("_row_k", ts_col, *rest)).alias("_r"))
     )
     loaded = best.select(key, *[F.col(f"_r.{c}").alias(c) for c in [ts_col, *rest]]).select(*cols)
-    first_only = ann.where(F.col("_k0") == 1).select(*cols).join(best.select(key), key, "left_anti")
-    return loaded.unionByName(first_only)
+    if plan.first_day is None:
+        return loaded
+    # first-day deliveries, selected with a literal so the filter reaches the scan
+    first_rows = fact_rows.where(F.to_date(ts_col) == F.lit(plan.first_day))
+    first_only = first_rows.join(best.select(key), key, "left_anti")
+    return loaded.unionByName(first_only.select(*cols))
 
 
 def replay_missed(rows: DataFrame, plan: ReplayPlan, key: str, date_col: str, ts_col: str = "extracted_at") -> DataFrame:
