@@ -39,14 +39,17 @@ def stage_gl_journal_entries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stage_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Raw invoice rows with text trimmed, currency upper-cased and amounts zero-filled."""
     return _model(spark, location).stg_invoices
 
 
 def stage_budget(spark: SparkSession, location: str) -> DataFrame:
+    """Raw budget lines with codes trimmed, currency upper-cased and amounts zero-filled."""
     return _model(spark, location).stg_budget
 
 
 def stage_fx_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Raw exchange rates with both currencies and the rate type trimmed and upper-cased."""
     return _model(spark, location).stg_fx
 
 
@@ -79,23 +82,27 @@ def build_dim_chart_of_accounts(spark: SparkSession, location: str, target: str
 
 
 def build_dim_cost_center(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Store the cost-center dimension (active cost centers, trimmed codes) and test its key."""
     m = _model(spark, location)
     target = target or fresh_dir(spark, "dim_cost_center")
     return _store_with_tests(m.dims.cost_centers, target, "build_dim_cost_center", ["cost_center_id"], ["cost_center_id"])
 
 
 def build_dim_legal_entity(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Store the legal-entity dimension (every entity, trimmed codes) and test its key."""
     m = _model(spark, location)
     target = target or fresh_dir(spark, "dim_legal_entity")
     return _store_with_tests(m.dims.entities, target, "build_dim_legal_entity", ["entity_id"], ["entity_id"])
 
 
 def build_fiscal_calendar(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    """The fiscal calendar: one row per day of the time spine with fiscal labels and period flags."""
     cfg = default_config() if as_of is None else default_config().with_as_of(as_of)
     return _model(spark, location, cfg).dims.calendar
 
 
 def build_time_spine(spark: SparkSession, location: str) -> DataFrame:
+    """One row per day from the start of the time spine up to, not including, its end."""
     from ledgerspark.operators.calendar import time_spine
 
     cfg = default_config()
@@ -127,6 +134,7 @@ def build_journal_fact(spark: SparkSession, location: str, target: str | None =
 
 
 def journal_tests(m: FinanceModel, journal: DataFrame) -> DataFrame:
+    """Key, not-null and relationship test results of a journal fact, one row per test."""
     keys = quality.key_test_results(
         "build_journal_fact", journal, ["journal_entry_id"], ["journal_entry_id", "posting_date", "account_id"]
     )
@@ -136,6 +144,7 @@ def journal_tests(m: FinanceModel, journal: DataFrame) -> DataFrame:
 
 
 def build_invoice_fact(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Full build of the invoice fact, stored by invoice month, then tested."""
     m = _model(spark, location)
     target = target or fresh_dir(spark, "fct_invoices")
     stored = _store_fact(m.invoices, target, "invoice_date", INVOICE_COLUMNS)
@@ -163,6 +172,7 @@ def convert_invoice_currency(spark: SparkSession, location: str) -> DataFrame:
 
 
 def convert_journal_currency(spark: SparkSession, location: str) -> DataFrame:
+    """Ledger net amounts converted with exactly one first-of-month rate per line."""
     m = _model(spark, location)
     gl = m.stg_gl.withColumn("net_amount", F.col("debit_amount") - F.col("credit_amount"))
     out = convert_currency(gl, m.stg_fx, "net_amount", "currency_code", "posting_date", "reporting_amount", m.cfg.reporting_currency)
@@ -192,6 +202,7 @@ def refresh_journal_fact(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refresh_invoice_fact(spark: SparkSession, location: str) -> DataFrame:
+    """The invoice fact after replaying every daily load: lookback on invoice date, upsert by invoice id, new columns ignored."""
     m = _model(spark, location)
     keys = m.stg_invoices.select(F.col("invoice_number").alias("invoice_id"), "invoice_date", "extracted_at")
     plan = plan_replay(keys, "invoice_id", "invoice_date", m.cfg.lookback_days)
@@ -227,10 +238,12 @@ def snapshot_chart_of_accounts(spark: SparkSession, location: str, target: str |
 
 
 def accounts_as_of(spark: SparkSession, location: str, moment: dt.datetime = dt.datetime(2024, 6, 30, 23, 59, 59)) -> DataFrame:
+    """The chart-of-accounts versions valid at ``moment``, one row per account number."""
     return history.accounts_as_of(_history(spark, location), moment)
 
 
 def account_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """One row per new version of an account: old and new name, category and active flag."""
     return history.account_change_log(_history(spark, location))
 
 
@@ -238,11 +251,13 @@ def account_change_log(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_ytd(spark: SparkSession, location: str) -> DataFrame:
+    """Daily calendar-year-to-date net revenue, carried forward over days without invoices."""
     m = _model(spark, location)
     return cumulative.period_to_date(m.invoices, m.cfg, "year", name="revenue_ytd")
 
 
 def revenue_qtd(spark: SparkSession, location: str) -> DataFrame:
+    """Daily calendar-quarter-to-date net revenue, carried forward over days without invoices."""
     m = _model(spark, location)
     return cumulative.period_to_date(m.invoices, m.cfg, "quarter", name="revenue_qtd")
 
@@ -253,6 +268,7 @@ def revenue_ytd_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_ytd_by_entity(spark: SparkSession, location: str) -> DataFrame:
+    """Daily calendar-year-to-date net revenue per legal entity name."""
     m = _model(spark, location)
     return cumulative.period_to_date(m.invoices, m.cfg, "year", by=["entity_name"], name="revenue_ytd")
 
@@ -261,78 +277,97 @@ def revenue_ytd_by_entity(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_pnl(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly profit and loss: invoice revenue aligned with ledger COGS, operating expenses, D&A and net income."""
     return reports.monthly_pnl(_model(spark, location).facts)
 
 
 def quarterly_pnl(spark: SparkSession, location: str) -> DataFrame:
+    """Profit and loss by calendar quarter, with the monthly metrics except D&A."""
     return reports.quarterly_pnl(_model(spark, location).facts)
 
 
 def yearly_pnl(spark: SparkSession, location: str) -> DataFrame:
+    """Profit and loss by calendar year, with all the monthly metrics."""
     return reports.yearly_pnl(_model(spark, location).facts)
 
 
 def balance_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly current assets and liabilities movement, working capital, receivables and days sales outstanding."""
     return reports.balance_sheet_metrics(_model(spark, location).facts)
 
 
 def revenue_analysis(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue by revenue type, customer and entity with invoice and customer counts."""
     return reports.revenue_analysis(_model(spark, location).facts)
 
 
 def revenue_by_quarter(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue by fiscal year, fiscal quarter and revenue type with invoice and customer counts."""
     return reports.revenue_by_quarter(_model(spark, location).facts)
 
 
 def revenue_by_entity(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue by legal entity, fiscal labels and invoice currency."""
     return reports.revenue_by_entity(_model(spark, location).facts)
 
 
 def weekly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly (Monday start) net revenue with invoice and distinct customer counts."""
     return reports.weekly_revenue(_model(spark, location).facts)
 
 
 def gl_by_department(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly ledger totals by cost center, division and account category."""
     return reports.gl_by_department(_model(spark, location).facts)
 
 
 def gl_by_entity(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly ledger totals by legal entity, country, fiscal labels and account category."""
     return reports.gl_by_entity(_model(spark, location).facts)
 
 
 def gl_by_account(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly ledger movement and distinct line counts by account and fiscal labels."""
     return reports.gl_by_account(_model(spark, location).facts)
 
 
 def gl_detail(spark: SparkSession, location: str) -> DataFrame:
+    """The widest ledger export: thirteen grouping keys with converted movement and distinct lines."""
     return reports.gl_detail(_model(spark, location).facts)
 
 
 def gl_by_cost_center(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly ledger totals by the staged cost-center code, matched or not."""
     return reports.gl_by_cost_center(_model(spark, location).facts)
 
 
 def opex_detail(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly operating expenses and D&A by cost center, department, division and account name."""
     return reports.opex_detail(_model(spark, location).facts)
 
 
 def balance_sheet_by_entity(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly balance-sheet movement by legal entity and country."""
     return reports.balance_sheet_by_entity(_model(spark, location).facts)
 
 
 def budget_variance(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly budget and forecast totals by cost center, division and account category, all versions added."""
     return reports.budget_variance_report(_model(spark, location).facts)
 
 
 def budget_by_account(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly budget and forecast totals by account, cost center, fiscal labels and version."""
     return reports.budget_by_account(_model(spark, location).facts)
 
 
 def budget_vs_actual_by_account(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly converted actuals against budget totals per account, with variance and variance percent."""
     return reports.budget_vs_actual(_model(spark, location).facts, "account")
 
 
 def budget_vs_actual_by_cost_center(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly converted actuals against budget totals per cost center, with variance and variance percent."""
     return reports.budget_vs_actual(_model(spark, location).facts, "cost_center")
 
 
@@ -364,14 +399,17 @@ def fiscal_ytd_budget_vs_actual(spark: SparkSession, location: str, as_of: dt.da
 
 
 def pnl_by_legal_entity(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly profit and loss per legal entity, aligning invoice revenue and ledger costs on the entity key."""
     return reports.pnl_by_legal_entity(_model(spark, location).facts)
 
 
 def dso_by_legal_entity(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly receivable movement, net revenue and days sales outstanding per legal entity."""
     return reports.dso_by_legal_entity(_model(spark, location).facts)
 
 
 def monthly_pnl_check(spark: SparkSession, location: str) -> DataFrame:
+    """Ledger-only profit and loss by fiscal year and period name, for reconciling with the invoice-based report."""
     return reports.monthly_pnl_check(_model(spark, location).journal)
 
 
@@ -399,6 +437,7 @@ def approx_active_customers(spark: SparkSession, location: str, rsd: float = 0.0
 
 
 def approx_entry_count(spark: SparkSession, location: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct journal lines per month and account category (about 1% error)."""
     gl = _model(spark, location).journal
     return gl.groupBy(F.trunc("posting_date", "month").alias("metric_time__month"), "account_category").agg(
         F.approx_count_distinct("journal_entry_id", rsd).cast("double").alias("entry_count_estimate")
@@ -427,6 +466,7 @@ def test_fact_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def journal_relationship_failures(m: FinanceModel, journal: DataFrame) -> DataFrame:
+    """Journal keys without a row in their dimension: (test, value, failing_rows)."""
     checks = [
         ("account", "account_id", m.dims.accounts, "account_id"),
         ("cost_center", "cost_center_id", m.dims.cost_centers, "cost_center_id"),
@@ -440,6 +480,7 @@ def journal_relationship_failures(m: FinanceModel, journal: DataFrame) -> DataFr
 
 
 def test_journal_relationships(spark: SparkSession, location: str) -> DataFrame:
+    """Journal-fact keys with no account, cost-center or entity dimension row, with the rows carrying each."""
     m = _model(spark, location)
     return journal_relationship_failures(m, m.journal)
 
@@ -461,6 +502,7 @@ def test_source_not_null(spark: SparkSession, location: str) -> DataFrame:
 
 
 def test_no_future_postings(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    """Journal-fact lines posted after ``as_of`` (the run date)."""
     m = _model(spark, location)
     as_of = as_of or m.cfg.as_of
     return quality.check_no_future_postings(m.journal, as_of).select(
@@ -469,10 +511,12 @@ def test_no_future_postings(spark: SparkSession, location: str, as_of: dt.date |
 
 
 def test_revenue_positive(spark: SparkSession, location: str) -> DataFrame:
+    """Fiscal periods whose converted net invoice revenue is negative."""
     return quality.check_revenue_positive(_model(spark, location).invoices)
 
 
 def test_fx_rate_range(spark: SparkSession, location: str, min_value: str = "0.0001", max_value: str = "1000") -> DataFrame:
+    """Staged rates outside the accepted bounds; the bounds and NULL rates pass."""
     fx = _model(spark, location).stg_fx
     return quality.check_accepted_range(
         fx, "exchange_rate", F.lit(min_value).cast("decimal(18,8)"), F.lit(max_value).cast("decimal(18,8)")
