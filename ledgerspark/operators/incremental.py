@@ -26,6 +26,22 @@ from ledgerspark.session import bounded_broadcast, fresh_dir
 from ledgerspark.sources.sinks import MONTH_COLUMN, month_label
 
 
+def latest_stored_date(target: DataFrame, date_col: str):
+    """Latest ``date_col`` of a stored fact.
+
+    For a month-laid-out store only the newest month folder is read; other
+    tables are aggregated whole.
+    """
+    if MONTH_COLUMN not in target.columns:
+        return target.agg(F.max(date_col).alias("m")).first()["m"]
+    months = sorted(r[0] for r in target.select(MONTH_COLUMN).distinct().collect() if r[0] is not None)
+    for m in reversed(months):
+        latest = target.where(F.col(MONTH_COLUMN) == m).agg(F.max(date_col).alias("m")).first()["m"]
+        if latest is not None:
+            return latest
+    return None
+
+
 def lookback_cutoff(target: DataFrame | None, date_col: str, days: int):
     """Latest stored ``date_col`` minus ``days``; None when there is no target.
 
@@ -34,7 +50,7 @@ def lookback_cutoff(target: DataFrame | None, date_col: str, days: int):
     """
     if target is None:
         return None
-    latest = target.agg(F.max(date_col).alias("m")).first()["m"]
+    latest = latest_stored_date(target, date_col)
     return "empty" if latest is None else latest - dt.timedelta(days=days)
 
 
@@ -146,11 +162,13 @@ def upsert_into_months(
         batch.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(target)
         return
     batch = evolve_schema(stored.columns, batch, schema_mode)
-    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    # the batch is read several times below: compute it once into the shared folder
+    batch = batch.checkpoint(eager=True)
+    batch_keys = bounded_broadcast(batch.select(key).where(F.col(key).isNotNull()).distinct())
     hit = stored.join(batch_keys, key, "left_semi")
     if prefer is not None:
         both = hit.unionByName(batch, allowMissingColumns=True)
-        batch = latest_per_key(both, key, prefer).select(*batch.columns)
+        batch = latest_per_key(both, key, prefer).select(*batch.columns).checkpoint(eager=True)
     months_df = hit.select(MONTH_COLUMN).unionByName(batch.select(MONTH_COLUMN)).distinct()
     months = [r[0] for r in months_df.collect()]
     if not months:
