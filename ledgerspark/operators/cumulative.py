@@ -83,3 +83,27 @@ def at_grain(daily: DataFrame, name: str, grain: str, by: Sequence[str] = (), ho
         .agg(pick(F.struct("metric_time__day", name)).alias("_v"))
         .select(*by, bucket, F.col(f"_v.{name}").alias(name))
     )
+
+
+def revenue_to_date(
+    facts,
+    cfg: FinanceConfig,
+    period: str = "year",
+    by: Sequence[str] = (),
+    grain: str = "day",
+    period_agg: str = "first",
+) -> DataFrame:
+    """Net revenue to date since the start of the calendar ``period``, at ``grain``.
+
+    At day grain this is :func:`period_to_date`.  At a coarser grain each
+    bucket reports its first daily value (``period_agg='first'``, the model's
+    default) or its last (``'last'``, the period-end figure).  Filter dates
+    after this step, never before, or the totals lose their earlier days.
+    """
+    name = {"year": "revenue_ytd", "quarter": "revenue_qtd", "month": "revenue_mtd"}[period]
+    daily = period_to_date(facts["invoices"], cfg, period, by=by, name=name)
+    if grain == "day":
+        return daily
+    if period_agg not in ("first", "last"):
+        raise ValueError("period_agg must be 'first' or 'last'")
+    return at_grain(daily, name, grain, by=by, how=period_agg)

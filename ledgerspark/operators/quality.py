@@ -60,20 +60,31 @@ def key_test_results(model: str, df: DataFrame, unique: Sequence[str] = (), not_
 
     One row per (model, column_name, test): for not_null the number of NULL
     rows, for unique the number of distinct non-NULL values occurring more
-    than once.  All not-null tests share one scan.
+    than once.  A column tested both ways is grouped once (its NULL group
+    gives the not-null count); the remaining not-null tests share one scan.
     """
     spark = df.sparkSession
     parts = []
-    if not_null:
-        counts = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in not_null])
-        stack = ", ".join(f"'{c}', coalesce(`{c}`, 0L)" for c in not_null)
+    for c in unique:
+        counts = df.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        row = counts.agg(
+            F.count(F.when(F.col("_v").isNotNull() & (F.col("_n") > 1), 1)).alias("unique"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("not_null"),
+        )
+        tests = ["unique"] + (["not_null"] if c in not_null else [])
+        stack = ", ".join(f"'{t}', `{t}`" for t in tests)
         parts.append(
-            counts.selectExpr(f"stack({len(not_null)}, {stack}) as (column_name, failures)")
+            row.selectExpr(f"stack({len(tests)}, {stack}) as (test, failures)")
+            .select(F.lit(model).alias("model"), F.lit(c).alias("column_name"), "test", F.col("failures").cast("long").alias("failures"))
+        )
+    rest = [c for c in not_null if c not in unique]
+    if rest:
+        counts = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in rest])
+        stack = ", ".join(f"'{c}', coalesce(`{c}`, 0L)" for c in rest)
+        parts.append(
+            counts.selectExpr(f"stack({len(rest)}, {stack}) as (column_name, failures)")
             .select(F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures")
         )
-    for c in unique:
-        dup = check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(dup.select(F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.lit("unique").alias("test"), "failures"))
     if not parts:
         return spark.createDataFrame([], "model string, column_name string, test string, failures bigint, status string")
     out = parts[0]

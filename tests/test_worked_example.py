@@ -133,3 +133,15 @@ def test_dates_outside_calendar_keep_key_without_labels(spark):
     folder = write_example(spark, fresh_dir(spark, "outside"), raw_gl_journal_entries=ledger_rows() + [extra])
     row = FinanceModel(spark, folder).journal.where("posting_date = date'2019-12-31'").first()
     assert row.date_key == 20191231 and row.fiscal_year is None and row.fiscal_period_name is None
+
+
+def test_to_date_at_coarse_grains(spark, example):
+    from ledgerspark.operators.cumulative import revenue_to_date
+
+    m = FinanceModel(spark, example)
+    first = {r[0]: _n(r[1]) for r in revenue_to_date(m.facts, m.cfg, "year", grain="month").collect()}
+    last = {r[0]: _n(r[1]) for r in revenue_to_date(m.facts, m.cfg, "year", grain="month", period_agg="last").collect()}
+    assert first[D(2025, 4, 1)] == 900 and last[D(2025, 4, 1)] == 1580
+    assert first[D(2025, 3, 1)] == 900 and last[D(2025, 12, 1)] == 1550
+    quarters = {r[0]: _n(r[1]) for r in revenue_to_date(m.facts, m.cfg, "quarter", grain="quarter", period_agg="last").collect()}
+    assert quarters == {D(2025, 1, 1): 900, D(2025, 4, 1): 680, D(2025, 7, 1): -30}
