@@ -692,6 +692,17 @@ def journal_load_history(spark: SparkSession, location: str) -> DataFrame:
     return replay_load_history(keys, plan, "posting_date")
 
 
+def invoice_load_history(spark: SparkSession, location: str) -> DataFrame:
+    """One row per daily load of the invoice fact: load number, extraction day, cutoff,
+    invoice rows delivered that day and those among them undated or dated before the cutoff."""
+    m = _model(spark, location)
+    keys = m.stg_invoices.select(F.col("invoice_number").alias("invoice_id"), "invoice_date", "extracted_at")
+    plan = plan_replay(keys, "invoice_id", "invoice_date", m.cfg.lookback_days)
+    return replay_load_history(keys, plan, "invoice_date").withColumnsRenamed(
+        {"lines_delivered": "rows_delivered", "lines_behind_cutoff": "rows_behind_cutoff"}
+    )
+
+
 def fx_fallback_impact(spark: SparkSession, location: str) -> DataFrame:
     """Amounts converted at the 1.0 fallback because no usable first-of-month rate exists.
 

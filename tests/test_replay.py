@@ -155,3 +155,22 @@ def test_distributed_fold_matches_driver_fold(spark, monkeypatch):
     distributed = [tuple(r) for r in replay.plan_replay(df, "id", "p", 3).runs.orderBy("_k").collect()]
     assert on_driver == distributed
     _compare(spark, rows)
+
+
+def test_real_invoice_history(spark, data_root):
+    m = FinanceModel(spark, os.path.join(data_root, "sf0.001"))
+    keys = m.stg_invoices.select(
+        F.col("invoice_number").alias("id"), F.col("invoice_date").alias("p"), "extracted_at",
+        F.monotonically_increasing_id().alias("rid"),
+    )
+    _compare(spark, [tuple(r) for r in keys.collect()])
+
+
+def test_load_history_jobs_count_every_delivery(spark, data_root):
+    from ledgerspark.plans import jobs
+
+    loc = os.path.join(data_root, "sf0.001")
+    m = FinanceModel(spark, loc)
+    inv = jobs.invoice_load_history(spark, loc).agg(F.sum("rows_delivered")).first()[0]
+    gl = jobs.journal_load_history(spark, loc).agg(F.sum("lines_delivered")).first()[0]
+    assert inv == m.stg_invoices.count() and gl == m.stg_gl.count()
