@@ -199,6 +199,32 @@ def dso_by_legal_entity(facts: Facts) -> DataFrame:
     return query_metrics(facts, ["accounts_receivable", "net_revenue", "dso"], by=["metric_time__month", "legal_entity"])
 
 
+def closing_balances(journal: DataFrame) -> DataFrame:
+    """Per ledger account and month with postings: the month's converted movement and
+    the running balance from the account's first posting through that month.
+
+    The movement-only balance-sheet metrics report period changes; this adds the
+    balances they accumulate to.  Ledger lines are first summed per account and
+    month, so the running-total window holds one row per month of an account,
+    however many lines a busy account carries.  Undated lines are left out; the
+    staged account code (matched or not) is the account, NULL being one account.
+    """
+    from pyspark.sql import Window
+
+    monthly = (
+        journal.where(F.col("posting_date").isNotNull())
+        .groupBy(F.col("account_id").alias("account"), F.trunc("posting_date", "month").alias("metric_time__month"))
+        .agg(F.sum("reporting_amount").alias("movement"))
+    )
+    w = Window.partitionBy("account").orderBy("metric_time__month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "account",
+        "metric_time__month",
+        F.col("movement").cast("decimal(38,10)").alias("movement"),
+        F.sum("movement").over(w).cast("decimal(38,10)").alias("closing_balance"),
+    )
+
+
 def monthly_pnl_check(journal: DataFrame) -> DataFrame:
     """Ledger-only P&L by fiscal year and period name, sorted as text, NULLs last.
 

@@ -408,6 +408,11 @@ def dso_by_legal_entity(spark: SparkSession, location: str) -> DataFrame:
     return reports.dso_by_legal_entity(_model(spark, location).facts)
 
 
+def closing_balances(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly converted movement and running balance per ledger account."""
+    return reports.closing_balances(_model(spark, location).journal)
+
+
 def monthly_pnl_check(spark: SparkSession, location: str) -> DataFrame:
     """Ledger-only profit and loss by fiscal year and period name, for reconciling with the invoice-based report."""
     return reports.monthly_pnl_check(_model(spark, location).journal)
