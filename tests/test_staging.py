@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from ledgerspark.operators import staging
 from ledgerspark.sources.raw import read_source
 

@@ -6,17 +6,15 @@ from decimal import Decimal
 import pytest
 
 from fixtures import write_example
-from ledgerspark.config import FinanceConfig
 from ledgerspark.plans import jobs
 from ledgerspark.plans.model import FinanceModel
 from ledgerspark.operators import quality, reports
-from ledgerspark.operators.cumulative import period_to_date
 
 D = dt.date
 
 
 @pytest.fixture(scope="module")
-def example(spark, tmp_path_factory):
+def example(spark):
     from ledgerspark.session import fresh_dir
 
     return write_example(spark, fresh_dir(spark, "worked-example"))
@@ -100,7 +98,7 @@ def test_key_tests_fail_on_duplicates(spark, example):
     assert res[("invoice_id", "not_null")] == (0, "pass")
 
 
-def test_two_rate_types_double_lines(spark, tmp_path_factory):
+def test_two_rate_types_double_lines(spark):
     from fixtures import fx_rows
     from ledgerspark.session import fresh_dir
 
