@@ -22,7 +22,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.session import bounded_broadcast, fresh_dir
+from ledgerspark.session import bounded_broadcast, fresh_dir, reliable_checkpoint
 from ledgerspark.sources.sinks import MONTH_COLUMN, month_label
 
 
@@ -163,12 +163,12 @@ def upsert_into_months(
         return
     batch = evolve_schema(stored.columns, batch, schema_mode)
     # the batch is read several times below: compute it once into the shared folder
-    batch = batch.checkpoint(eager=True)
+    batch = reliable_checkpoint(batch)
     batch_keys = bounded_broadcast(batch.select(key).where(F.col(key).isNotNull()).distinct())
     hit = stored.join(batch_keys, key, "left_semi")
     if prefer is not None:
         both = hit.unionByName(batch, allowMissingColumns=True)
-        batch = latest_per_key(both, key, prefer).select(*batch.columns).checkpoint(eager=True)
+        batch = reliable_checkpoint(latest_per_key(both, key, prefer).select(*batch.columns))
     months_df = hit.select(MONTH_COLUMN).unionByName(batch.select(MONTH_COLUMN)).distinct()
     months = [r[0] for r in months_df.collect()]
     if not months:

@@ -46,3 +46,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read several times or its sources are about to be
+    overwritten; a lost executor then re-reads the checkpoint files instead of
+    recomputing (or re-reading a rewritten source).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
