@@ -2,7 +2,7 @@
 
 The fiscal year is named after the calendar year in which it ends: with an
 April start, April 2025 falls in ``FY2026``.  Fiscal quarters are fixed to an
-April start whatever the start month, as in the original finance model.
+April start whatever the start month; this is a rule of the model, kept on purpose.
 """
 
 from __future__ import annotations

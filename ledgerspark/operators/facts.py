@@ -5,7 +5,7 @@ for broadcast after a size check, so the fact is streamed once and never
 shuffled.  Fiscal labels come from the calendar's own rules, applied only to
 dates inside the calendar, which equals a lookup of the calendar by date key.  Unmatched rows keep
 NULL attributes; a lookup key with several rows repeats the fact row (two
-rate types on one day double a line, as in the original model).
+rate types on one day double a line, by design of the model).
 """
 
 from __future__ import annotations

@@ -46,7 +46,7 @@ def lookback_cutoff(target: DataFrame | None, date_col: str, days: int):
     """Latest stored ``date_col`` minus ``days``; None when there is no target.
 
     An existing but empty target (or one with only NULL dates) yields NULL,
-    which admits no rows, as in the original model.
+    which admits no rows: an empty store never starts loading by itself.
     """
     if target is None:
         return None
