@@ -55,6 +55,17 @@ DIMENSIONS: dict[str, tuple[str, ...]] = {
 
 MONEY2 = "decimal(38,2)"
 
+# Values the conditional measures match, as they stand after staging
+# (categories are upper-cased there; the statement name keeps its case).
+COGS = "COGS"
+OPERATING_EXPENSE = "OPERATING EXPENSE"
+CURRENT_ASSETS = "CURRENT ASSETS"
+CURRENT_LIABILITIES = "CURRENT LIABILITIES"
+REVENUE = "REVENUE"
+INCOME_STATEMENT = "Income Statement"
+RECEIVABLES_PREFIX = "1200"
+DA_NAME_PATTERNS = ("%depreciation%", "%amortization%")  # matched ignoring case
+
 
 def _sum_if(pred: Column, amount: str) -> Column:
     return F.sum(F.when(pred, F.col(amount)).otherwise(F.lit(0)))
@@ -62,7 +73,8 @@ def _sum_if(pred: Column, amount: str) -> Column:
 
 def _is_da() -> Column:
     name = F.col("account_name")
-    return name.ilike("%depreciation%") | name.ilike("%amortization%")
+    a, b = DA_NAME_PATTERNS
+    return name.ilike(a) | name.ilike(b)
 
 
 @dataclass(frozen=True)
@@ -74,14 +86,14 @@ class Measure:
 MEASURES: dict[str, Measure] = {
     # journal
     "reporting_amount_total": Measure("journal", lambda: F.sum("reporting_amount")),
-    "cogs_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == "COGS", "reporting_amount")),
-    "opex_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == "OPERATING EXPENSE", "reporting_amount")),
+    "cogs_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == COGS, "reporting_amount")),
+    "opex_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == OPERATING_EXPENSE, "reporting_amount")),
     "da_amount": Measure("journal", lambda: _sum_if(_is_da(), "reporting_amount")),
-    "net_income_amount": Measure("journal", lambda: _sum_if(F.col("financial_statement_line") == "Income Statement", "reporting_amount")),
-    "current_assets_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == "CURRENT ASSETS", "net_amount").cast(MONEY2)),
-    "current_liabilities_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == "CURRENT LIABILITIES", "net_amount").cast(MONEY2)),
-    "ar_amount": Measure("journal", lambda: _sum_if(F.col("account_number").startswith("1200"), "net_amount").cast(MONEY2)),
-    "revenue_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == "REVENUE", "reporting_amount")),
+    "net_income_amount": Measure("journal", lambda: _sum_if(F.col("financial_statement_line") == INCOME_STATEMENT, "reporting_amount")),
+    "current_assets_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == CURRENT_ASSETS, "net_amount").cast(MONEY2)),
+    "current_liabilities_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == CURRENT_LIABILITIES, "net_amount").cast(MONEY2)),
+    "ar_amount": Measure("journal", lambda: _sum_if(F.col("account_number").startswith(RECEIVABLES_PREFIX), "net_amount").cast(MONEY2)),
+    "revenue_amount": Measure("journal", lambda: _sum_if(F.col("account_category") == REVENUE, "reporting_amount")),
     "entry_count": Measure("journal", lambda: F.count_distinct("journal_entry_id")),
     # invoices
     "gross_invoice_total": Measure("invoices", lambda: F.sum("invoice_amount").cast(MONEY2)),

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import ascii_upper, trim_spaces
 
 
+# Account-number ranges (inclusive, compared as text) flagged as revenue and as expense.
+REVENUE_ACCOUNTS = ("4000", "4999")
+EXPENSE_ACCOUNTS = ("6000", "8999")
+
+
 def _zero(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(0).cast("decimal(18,2)")).alias(c)
 
@@ -105,8 +110,8 @@ def stg_chart_of_accounts(raw: DataFrame) -> DataFrame:
         _t("account_sub_category"),
         _t("financial_statement"),
         F.upper(trim_spaces("normal_balance")).alias("normal_balance"),
-        F.coalesce(num.between("4000", "4999"), F.lit(False)).alias("is_revenue_account"),
-        F.coalesce(num.between("6000", "8999"), F.lit(False)).alias("is_expense_account"),
+        F.coalesce(num.between(*REVENUE_ACCOUNTS), F.lit(False)).alias("is_revenue_account"),
+        F.coalesce(num.between(*EXPENSE_ACCOUNTS), F.lit(False)).alias("is_expense_account"),
         F.col("is_active"),
     )
 
