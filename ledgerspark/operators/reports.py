@@ -225,6 +225,40 @@ def closing_balances(journal: DataFrame) -> DataFrame:
     )
 
 
+def budget_version_drift(budget: DataFrame) -> DataFrame:
+    """Per month, account and budget version: the version's budget and forecast totals and
+    the change of the budget total from the previous version of the same month and account.
+
+    Versions are ordered by name as staged (trimmed, case kept), so
+    'Original' precedes 'Reforecast_Q1' and 'Reforecast_Q2'; lines without a
+    version form one unnamed version ordered first.  The first version of a
+    month and account has no previous one.  Lines are summed per version
+    first, so each window holds one row per version.
+    """
+    from pyspark.sql import Window
+
+    totals = budget.groupBy(
+        F.trunc("budget_date", "month").alias("metric_time__month"),
+        F.col("account_id").alias("account"),
+        "budget_version",
+    ).agg(
+        F.sum("budget_amount").cast("decimal(38,2)").alias("budget_total"),
+        F.sum("forecast_amount").cast("decimal(38,2)").alias("forecast_total"),
+    )
+    w = Window.partitionBy("metric_time__month", "account").orderBy(F.asc_nulls_first("budget_version"))
+    prev_total = F.lag("budget_total").over(w)
+    return totals.select(
+        "metric_time__month",
+        "account",
+        "budget_version",
+        "budget_total",
+        "forecast_total",
+        F.lag("budget_version").over(w).alias("previous_version"),
+        prev_total.alias("previous_budget_total"),
+        dec_combine((1, F.col("budget_total")), (-1, prev_total), scale=2).alias("budget_change"),
+    )
+
+
 def monthly_pnl_check(journal: DataFrame) -> DataFrame:
     """Ledger-only P&L by fiscal year and period name, sorted as text, NULLs last.
 

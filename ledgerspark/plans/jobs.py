@@ -408,6 +408,11 @@ def dso_by_legal_entity(spark: SparkSession, location: str) -> DataFrame:
     return reports.dso_by_legal_entity(_model(spark, location).facts)
 
 
+def budget_version_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Budget totals per month, account and version, with the change from the previous version."""
+    return reports.budget_version_drift(_model(spark, location).budget)
+
+
 def closing_balances(spark: SparkSession, location: str) -> DataFrame:
     """Monthly converted movement and running balance per ledger account."""
     return reports.closing_balances(_model(spark, location).journal)

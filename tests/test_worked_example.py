@@ -143,3 +143,13 @@ def test_to_date_at_coarse_grains(spark, example):
     assert first[D(2025, 3, 1)] == 900 and last[D(2025, 12, 1)] == 1550
     quarters = {r[0]: _n(r[1]) for r in revenue_to_date(m.facts, m.cfg, "quarter", grain="quarter", period_agg="last").collect()}
     assert quarters == {D(2025, 1, 1): 900, D(2025, 4, 1): 680, D(2025, 7, 1): -30}
+
+
+def test_budget_version_drift(spark, example):
+    rows = {r.budget_version: r for r in jobs.budget_version_drift(spark, example).collect()}
+    assert set(rows) == {"Original", "Reforecast_Q1"}
+    o, r = rows["Original"], rows["Reforecast_Q1"]
+    assert (o.account, o.metric_time__month, _n(o.budget_total), _n(o.forecast_total), o.previous_version) == (
+        "6500", D(2025, 4, 1), 100, 110, None
+    )
+    assert (r.previous_version, _n(r.previous_budget_total), _n(r.budget_change), _n(r.forecast_total)) == ("Original", 100, 0, 0)
