@@ -20,11 +20,23 @@ from ledgerspark.operators.incremental import _exists
 NULL_UNIT = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def committed_units(spark: SparkSession, target: str) -> set[str]:
+    """Units recorded as committed: one empty marker file per unit under ``_committed``."""
     log = f"{target}/_committed"
     if not _exists(spark, log):
         return set()
-    return {r[0] for r in spark.read.parquet(log).select("unit").collect()}
+    jpath, fs = _fs(spark, log)
+    return {status.getPath().getName() for status in fs.listStatus(jpath)}
+
+
+def _mark_committed(spark: SparkSession, target: str, unit: str) -> None:
+    jpath, fs = _fs(spark, f"{target}/_committed/{unit}")
+    fs.create(jpath, True).close()
 
 
 def backfill_by_month(fact: DataFrame, target: str, date_col: str, stop_after: int | None = None) -> list[str]:
@@ -47,6 +59,6 @@ def backfill_by_month(fact: DataFrame, target: str, date_col: str, stop_after: i
             break
         rows = staged.where(F.col(MONTH_COLUMN).isNull() if unit == NULL_UNIT else F.col(MONTH_COLUMN) == unit)
         rows.drop(MONTH_COLUMN).write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={unit}")
-        spark.createDataFrame([(unit,)], "unit string").write.mode("append").parquet(f"{target}/_committed")
+        _mark_committed(spark, target, unit)
         committed.append(unit)
     return committed
