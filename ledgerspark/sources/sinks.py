@@ -43,23 +43,28 @@ def month_label(date_col: Column | str) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
-def write_by_month(df: DataFrame, target: str, date_col: str, mode: str = "overwrite") -> None:
+def write_by_month(
+    df: DataFrame, target: str, date_col: str, mode: str = "overwrite", writers_per_month: int | None = None
+) -> None:
     """Store a fact in one folder per month of ``date_col``.
 
-    Rows are range-partitioned by date before the write, so each task writes a
-    few adjacent months and the files inside a month are sorted by date; a
-    reader that filters on the month column prunes the other folders.  A hash
-    of the row breaks ties in the range key, so even a single date holding a
-    large share of the rows is split over several tasks.  With
-    ``mode='dynamic'`` only the months present in ``df`` are replaced.
+    Rows are hash-partitioned by month and a salt, so each write task holds
+    about one month and the files inside a month are sorted by date; a reader
+    that filters on the month column prunes the other folders.  The salt (a
+    hash of the row modulo ``writers_per_month``, by default the cores divided
+    by 64) splits every month, including one holding a large share of the
+    rows, over several tasks.  Unlike range partitioning this needs no
+    sampling pass over the input.  With ``mode='dynamic'`` only the months
+    present in ``df`` are replaced.
     """
-    out = df.withColumn(MONTH_COLUMN, month_label(date_col))
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    salts = writers_per_month or max(1, parts // 64)
     out = (
-        out.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
-        .repartitionByRange(parts, MONTH_COLUMN, date_col, "_spread")
+        df.withColumn(MONTH_COLUMN, month_label(date_col))
+        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
+        .repartition(parts, MONTH_COLUMN, "_salt")
         .sortWithinPartitions(MONTH_COLUMN, date_col)
-        .drop("_spread")
+        .drop("_salt")
     )
     writer = out.write.partitionBy(MONTH_COLUMN)
     if mode == "dynamic":
