@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.session import bounded_broadcast, fresh_dir, reliable_checkpoint
-from ledgerspark.sources.sinks import MONTH_COLUMN, month_label
+from ledgerspark.sources.sinks import MONTH_COLUMN, month_label, write_by_month
 
 
 def latest_stored_date(target: DataFrame, date_col: str):
@@ -121,14 +121,18 @@ def read_store(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.option("mergeSchema", "true").parquet(target)
 
 
-def write_months(spark: SparkSession, rows: DataFrame, target: str, months: Sequence[str | None], schema) -> None:
+def write_months(
+    spark: SparkSession, rows: DataFrame, target: str, months: Sequence[str | None], schema, date_col: str
+) -> None:
     """Rewrite the given month folders of ``target`` with ``rows`` (which carry the month column).
 
-    Months left without rows are overwritten with an empty file, so that a key
-    moved to another month does not leave its old row behind.
+    The rows are first laid out by month in a staging folder (about one write
+    task per month, so no month gains a file per input task), then copied over
+    their months.  Months left without rows are overwritten with an empty file,
+    so that a key moved to another month does not leave its old row behind.
     """
     staging = fresh_dir(spark, "merge-staging")
-    rows.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(staging)
+    write_by_month(rows.drop(MONTH_COLUMN), staging, date_col)
     staged = spark.read.option("mergeSchema", "true").parquet(staging) if _exists(spark, staging) else None
     present = set()
     if staged is not None:
@@ -159,7 +163,7 @@ def upsert_into_months(
     stored = read_store(spark, target)
     batch = batch.withColumn(MONTH_COLUMN, month_label(date_col))
     if stored is None:
-        batch.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(target)
+        write_by_month(batch.drop(MONTH_COLUMN), target, date_col)
         return
     batch = evolve_schema(stored.columns, batch, schema_mode)
     # the batch is read several times below: compute it once into the shared folder
@@ -178,7 +182,7 @@ def upsert_into_months(
         month_filter = month_filter | F.col(MONTH_COLUMN).isNull()
     untouched_keys = stored.where(month_filter).join(batch_keys, key, "left_anti")
     merged = untouched_keys.unionByName(batch, allowMissingColumns=True)
-    write_months(spark, merged, target, months, merged.schema)
+    write_months(spark, merged, target, months, merged.schema, date_col)
 
 
 def refresh_fact(
