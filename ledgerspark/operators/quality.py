@@ -60,29 +60,38 @@ def key_test_results(model: str, df: DataFrame, unique: Sequence[str] = (), not_
 
     One row per (model, column_name, test): for not_null the number of NULL
     rows, for unique the number of distinct non-NULL values occurring more
-    than once.  A column tested both ways is grouped once (its NULL group
-    gives the not-null count); the remaining not-null tests share one scan.
+    than once.  The first unique column is grouped once (partial aggregation
+    before the shuffle) and every not-null count rides along in that
+    aggregate, so a model with one key is read once; further unique columns
+    each add one grouped pass.
     """
     spark = df.sparkSession
     parts = []
-    for c in unique:
-        counts = df.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    carried = [c for c in not_null if not unique or c != unique[0]]
+    for i, c in enumerate(unique):
+        extra = carried if i == 0 else []
+        counts = df.groupBy(F.col(c).alias("_v")).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(F.col(x).isNull().cast("long")).alias(f"_null_{j}") for j, x in enumerate(extra)],
+        )
         row = counts.agg(
             F.count(F.when(F.col("_v").isNotNull() & (F.col("_n") > 1), 1)).alias("unique"),
             F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("not_null"),
+            *[F.coalesce(F.sum(f"_null_{j}"), F.lit(0)).cast("long").alias(f"_null_{j}") for j in range(len(extra))],
         )
-        tests = ["unique"] + (["not_null"] if c in not_null else [])
-        stack = ", ".join(f"'{t}', `{t}`" for t in tests)
+        tests = [("unique", c, "unique")] + ([("not_null", c, "not_null")] if c in not_null else [])
+        tests += [(f"_null_{j}", x, "not_null") for j, x in enumerate(extra) if x not in unique]
+        stack = ", ".join(f"'{col}', '{test}', `{src}`" for src, col, test in tests)
         parts.append(
-            row.selectExpr(f"stack({len(tests)}, {stack}) as (test, failures)")
-            .select(F.lit(model).alias("model"), F.lit(c).alias("column_name"), "test", F.col("failures").cast("long").alias("failures"))
+            row.selectExpr(f"stack({len(tests)}, {stack}) as (column_name, test, failures)").select(
+                F.lit(model).alias("model"), "column_name", "test", F.col("failures").cast("long").alias("failures")
+            )
         )
-    rest = [c for c in not_null if c not in unique]
-    if rest:
-        counts = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in rest])
-        stack = ", ".join(f"'{c}', coalesce(`{c}`, 0L)" for c in rest)
+    if not unique and not_null:
+        counts = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in not_null])
+        stack = ", ".join(f"'{c}', coalesce(`{c}`, 0L)" for c in not_null)
         parts.append(
-            counts.selectExpr(f"stack({len(rest)}, {stack}) as (column_name, failures)")
+            counts.selectExpr(f"stack({len(not_null)}, {stack}) as (column_name, failures)")
             .select(F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures")
         )
     if not parts:
