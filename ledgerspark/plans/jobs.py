@@ -616,18 +616,35 @@ def account_range_conformance(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- exports and the daily run
 
 
+def store_facts(m: FinanceModel, root: str) -> dict[str, DataFrame]:
+    """Store the three facts under ``root`` and return them read back.
+
+    Reports that share the facts then read stored, column-pruned parquet
+    instead of rebuilding the joins from the raw extracts each time.
+    """
+    write_by_month(m.journal, f"{root}/fct_journal_entries", "posting_date")
+    write_by_month(m.invoices, f"{root}/fct_invoices", "invoice_date")
+    return {
+        "journal": read_by_month(m.spark, f"{root}/fct_journal_entries", JOURNAL_COLUMNS),
+        "invoices": read_by_month(m.spark, f"{root}/fct_invoices", INVOICE_COLUMNS),
+        "budget": write_table(m.budget, f"{root}/fct_budget"),
+    }
+
+
 def export_reports(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Write the fourteen saved reports as tables under ``root``, replacing earlier exports.
 
+    The facts are built and stored once, then every report reads them.
     Returns one row per export with the row count of the stored table read back.
     """
     from ledgerspark.sources.sinks import export_report
 
     m = _model(spark, location)
     root = root or fresh_dir(spark, "reporting_exports")
+    facts = store_facts(m, fresh_dir(spark, "export-facts"))
     counts = []
     for name, report in reports.SAVED_REPORTS.items():
-        stored = export_report(report(m.facts), root, name)
+        stored = export_report(report(facts), root, name)
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "export_name string, row_count bigint")
 
