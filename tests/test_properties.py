@@ -64,3 +64,19 @@ def test_incremental_equals_full_build_inside_the_lookback(spark, scratch):
         got = sorted(tuple(r) for r in stored.select("id", "p", "amount").collect())
     full = latest_per_key(spark.createDataFrame(seen, schema), "id")
     assert got == sorted(tuple(r) for r in full.select("id", "p", "amount").collect())
+
+
+def test_entity_ytd_adds_up_to_total(spark, data_root):
+    loc = os.path.join(data_root, "sf0.01")
+    total = {r.metric_time__day: r.revenue_ytd for r in jobs.revenue_ytd(spark, loc).collect()}
+    by_entity = jobs.revenue_ytd_by_entity(spark, loc).collect()
+    entities = {r.entity_name for r in by_entity}
+    per_day = {}
+    for r in by_entity:
+        per_day.setdefault(r.metric_time__day, []).append(r)
+    checked = 0
+    for day, rows in per_day.items():
+        if {r.entity_name for r in rows} == entities:
+            assert sum((r.revenue_ytd for r in rows), Decimal(0)) == total[day], day
+            checked += 1
+    assert checked > 0
