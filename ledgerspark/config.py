@@ -27,8 +27,8 @@ class FinanceConfig:
         return replace(self, as_of=as_of)
 
 
-# The run date the packaged jobs use unless told otherwise: the last day of the
-# data's regular business dates, so that results do not depend on the clock.
+# The run date the packaged jobs use unless given one (year-end 2025), fixed so
+# that their results do not depend on the clock.
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 
