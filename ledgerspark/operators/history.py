@@ -78,7 +78,9 @@ def snapshot_history(extracts: DataFrame, run_col: str = "extract_date") -> Data
 
 def accounts_as_of(history: DataFrame, moment) -> DataFrame:
     """The account versions valid at ``moment``: one row per account number."""
-    t = F.lit(moment).cast("timestamp_ntz")
+    # from text, so the wall-clock moment does not pass through any time zone
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    t = F.lit(text).cast("timestamp_ntz")
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))).select(
         *CHART_COLUMNS, "valid_from", "valid_to"
     )
