@@ -297,3 +297,24 @@ def align_on_keys(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     if keys:
         return stacked.groupBy(*keys).agg(*aggs)
     return stacked.agg(*aggs)
+
+
+def metrics_by_time(facts: Mapping[str, DataFrame], metrics: Sequence[str], grain: str, by: Sequence[str] = (), where=None) -> DataFrame:
+    """Metrics by ``metric_time__<grain>`` (each fact's own date), then ``by``."""
+    return query_metrics(facts, metrics, by=[f"metric_time__{grain}", *by], where=where)
+
+
+def metrics_by_entity(
+    facts: Mapping[str, DataFrame], metrics: Sequence[str], entity: str, grain: str | None = None, where=None
+) -> DataFrame:
+    """Metrics by an entity key such as 'account', 'cost_center' or 'legal_entity', optionally per time grain."""
+    keys = ([f"metric_time__{grain}"] if grain else []) + [entity]
+    return query_metrics(facts, metrics, by=keys, where=where)
+
+
+def metrics_across_facts(
+    facts: Mapping[str, DataFrame], metrics: Sequence[str], by: Sequence[str], grain: str | None = None, where=None
+) -> DataFrame:
+    """Metrics from several facts aligned on keys they share; other keys are rejected."""
+    keys = ([f"metric_time__{grain}"] if grain else []) + list(by)
+    return query_metrics(facts, metrics, by=keys, where=where)

@@ -80,3 +80,22 @@ def test_entity_ytd_adds_up_to_total(spark, data_root):
             assert sum((r.revenue_ytd for r in rows), Decimal(0)) == total[day], day
             checked += 1
     assert checked > 0
+
+
+def test_named_slices_equal_the_generic_query(spark, data_root):
+    from ledgerspark.operators import metrics as mt
+
+    m = FinanceModel(spark, os.path.join(data_root, "sf0.001"))
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(mt.metrics_by_time(m.facts, ["net_revenue", "cogs"], "quarter")) == rows(
+        mt.query_metrics(m.facts, ["net_revenue", "cogs"], by=["metric_time__quarter"])
+    )
+    assert rows(mt.metrics_by_entity(m.facts, ["actual_gl", "budget_total"], "cost_center", grain="year")) == rows(
+        mt.query_metrics(m.facts, ["actual_gl", "budget_total"], by=["metric_time__year", "cost_center"])
+    )
+    assert rows(mt.metrics_across_facts(m.facts, ["dso"], ["legal_entity"])) == rows(
+        mt.query_metrics(m.facts, ["dso"], by=["legal_entity"])
+    )
