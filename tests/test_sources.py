@@ -44,3 +44,13 @@ def test_month_layout_round_trip(spark, scratch):
     pruned = spark.read.parquet(f"{scratch}/t").where(F.col("month") == "2024-03")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and pruned.count() == 1
+
+
+def test_hot_month_is_split_over_writers(spark, scratch):
+    # one month holding every row, as a skewed extract would
+    df = spark.range(0, 4000).select(F.col("id").cast("int").alias("id"), F.lit(dt.date(2024, 5, 17)).alias("d"))
+    write_by_month(df, f"{scratch}/hot", "d", writers_per_month=4)
+    folder = f"{scratch}/hot/month=2024-05".replace("file:", "")
+    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert len(files) >= 2
+    assert read_by_month(spark, f"{scratch}/hot", ["id"]).count() == 4000
