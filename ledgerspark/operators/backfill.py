@@ -1,11 +1,11 @@
 """Month-by-month rebuild of a stored fact, resumable after a stop.
 
-The fact is first written once, laid out by month, into a work folder (one
-scan of the sources).  Each month, oldest first, then the rows without a date
-as a last unit, is then copied into its own folder of the target, reading
-only that month's folder thanks to partition pruning, and recorded as
-committed.  A restart skips committed units and rewrites a partly written
-one whole, so no month is lost or doubled.
+The fact is first written once, laid out by month, to a staging folder beside the
+target.  Each month, oldest first, then the rows without a date as a last unit, is
+then copied into its own folder of the target and recorded in the staging folder.
+A restart goes on from the staged rows without building the fact again: it skips
+recorded units and rewrites a partly written one whole.  When all units are copied
+the rebuild is over, and the next one starts anew.
 """
 
 from __future__ import annotations
@@ -13,52 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.session import fresh_dir
+from ledgerspark.operators.incremental import NULL_MONTH
+from ledgerspark.sources import staged
 from ledgerspark.sources.sinks import MONTH_COLUMN, write_by_month
-from ledgerspark.operators.incremental import _exists
-
-NULL_UNIT = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def committed_units(spark: SparkSession, target: str) -> set[str]:
-    """Units recorded as committed: one empty marker file per unit under ``_committed``."""
-    log = f"{target}/_committed"
-    if not _exists(spark, log):
-        return set()
-    jpath, fs = _fs(spark, log)
-    return {status.getPath().getName() for status in fs.listStatus(jpath)}
-
-
-def _mark_committed(spark: SparkSession, target: str, unit: str) -> None:
-    jpath, fs = _fs(spark, f"{target}/_committed/{unit}")
-    fs.create(jpath, True).close()
+    """Units that the rebuild under way has copied."""
+    return set(staged.names(spark, f"{staged.staging_folder(target)}/_committed"))
 
 
 def backfill_by_month(fact: DataFrame, target: str, date_col: str, stop_after: int | None = None) -> list[str]:
-    """Commit ``fact`` into ``target`` one month at a time; return the units committed now.
+    """Copy ``fact`` into ``target`` one month at a time; return the units copied now.
 
-    ``stop_after`` ends the run after that many commits, as a stop would.
+    ``stop_after`` ends the run after that many, as a stop would.
     """
-    spark = fact.sparkSession
-    work = fresh_dir(spark, "backfill-work")
-    write_by_month(fact, work, date_col)
-    staged = spark.read.parquet(work)
-    months = [r[0] for r in staged.select(MONTH_COLUMN).distinct().collect()]
-    units = sorted(m for m in months if m is not None) + ([NULL_UNIT] if None in months else [])
-    done = committed_units(spark, target)
-    committed = []
+    spark, work = fact.sparkSession, staged.staging_folder(target)
+    resumed = staged.pending(spark, target) is not None
+    if not resumed:
+        write_by_month(fact, work, date_col)
+        staged.mark_ready(spark, target, {})
+    folders = [n.split("=", 1)[1] for n in staged.names(spark, work) if n.startswith(f"{MONTH_COLUMN}=")]
+    units = sorted(folders, key=lambda unit: (unit == NULL_MONTH, unit))
+    done, committed = committed_units(spark, target), []
     for unit in units:
         if unit in done:
             continue
         if stop_after is not None and len(committed) >= stop_after:
-            break
-        rows = staged.where(F.col(MONTH_COLUMN).isNull() if unit == NULL_UNIT else F.col(MONTH_COLUMN) == unit)
+            return committed
+        month = F.col(MONTH_COLUMN)
+        rows = spark.read.parquet(work).where(month.isNull() if unit == NULL_MONTH else month == unit)
         rows.drop(MONTH_COLUMN).write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={unit}")
-        _mark_committed(spark, target, unit)
+        staged.put(spark, f"{work}/_committed/{unit}")
         committed.append(unit)
+    staged.finish(spark, target, made_here=not resumed)
     return committed

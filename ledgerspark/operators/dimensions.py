@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerspark.config import FinanceConfig
 from ledgerspark.operators import staging
@@ -40,36 +39,15 @@ class Dimensions:
 # Raw extracts the dimensions are built from.
 DIMENSION_SOURCES = ("raw_chart_of_accounts", "raw_cost_centers", "raw_legal_entities", "raw_fx_rates")
 
-# Largest lookup that fact builds broadcast; beyond it Spark shuffles both sides.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def build_dimensions(spark: SparkSession, raw: dict[str, DataFrame], cfg: FinanceConfig) -> Dimensions:
-    """Staged lookups, each hinted for broadcast once its row count is checked.
-
-    The master tables and first-of-month rates are counted together in one
-    small job.  The calendar has one row per spine day, a size fixed by the
-    configuration, so it needs no count.
-    """
+    """Staged lookups.  Spark broadcasts those below its size limit when a fact joins them."""
     fx = staging.stg_fx_rates(raw["raw_fx_rates"])
-    lookups = {
-        "accounts": dim_chart_of_accounts(raw["raw_chart_of_accounts"]),
-        "cost_centers": dim_cost_center(raw["raw_cost_centers"]),
-        "entities": dim_legal_entity(raw["raw_legal_entities"]),
-        "rates": first_of_month_rates(fx, cfg.reporting_currency),
-    }
-    tagged = None
-    for name, df in lookups.items():
-        part = df.select(F.lit(name).alias("lookup"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    sizes = {r["lookup"]: r["n"] for r in tagged.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
-    hinted = {
-        name: (F.broadcast(df) if sizes.get(name, 0) <= MAX_BROADCAST_ROWS else df) for name, df in lookups.items()
-    }
-    calendar = dim_fiscal_calendar(spark, cfg)
-    spine_days = (cfg.spine_end - cfg.spine_start).days
     return Dimensions(
-        calendar=F.broadcast(calendar) if spine_days <= MAX_BROADCAST_ROWS else calendar,
+        accounts=dim_chart_of_accounts(raw["raw_chart_of_accounts"]),
+        cost_centers=dim_cost_center(raw["raw_cost_centers"]),
+        entities=dim_legal_entity(raw["raw_legal_entities"]),
+        calendar=dim_fiscal_calendar(spark, cfg),
+        rates=first_of_month_rates(fx, cfg.reporting_currency),
         cfg=cfg,
-        **hinted,
     )

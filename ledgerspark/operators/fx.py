@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import bounded_broadcast
 
 
 def _one_rate() -> Column:
@@ -43,12 +42,11 @@ def one_rate_per_month(rates: DataFrame) -> DataFrame:
     )
 
 
-def join_rate(df: DataFrame, rates: DataFrame, currency_col: str, date_col: str, check_size: bool = False) -> DataFrame:
+def join_rate(df: DataFrame, rates: DataFrame, currency_col: str, date_col: str) -> DataFrame:
     """Left-join each row to the rates of its currency dated the first of its month.
 
     With several rates per key a row is repeated once per rate; rows without
-    a rate keep a NULL ``exchange_rate``.  Rates come already hinted from
-    ``build_dimensions``; with ``check_size`` they are counted and hinted here.
+    a rate keep a NULL ``exchange_rate``.
     """
     r = rates.select(
         F.col("from_currency").alias("_fx_currency"),
@@ -56,8 +54,6 @@ def join_rate(df: DataFrame, rates: DataFrame, currency_col: str, date_col: str,
         F.col("exchange_rate"),
     )
     cond = (F.col(currency_col) == F.col("_fx_currency")) & (F.trunc(F.col(date_col), "month") == F.col("_fx_date"))
-    if check_size:
-        r = bounded_broadcast(r)
     return df.join(r, cond, "left").drop("_fx_currency", "_fx_date")
 
 
@@ -80,5 +76,5 @@ def convert_currency(
     Adds ``exchange_rate`` (NULL when no rate is found) and ``out_col``.
     """
     rates = one_rate_per_month(first_of_month_rates(fx, reporting_currency))
-    out = join_rate(df, rates, currency_col, date_col, check_size=True)
+    out = join_rate(df, rates, currency_col, date_col)
     return out.withColumn(out_col, converted(F.col(amount_col), F.col("exchange_rate")))

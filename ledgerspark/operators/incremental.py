@@ -7,11 +7,10 @@ keys are inserted and nothing is deleted.  The stored fact is laid out in one
 folder per business month; a load rewrites exactly the months it touches
 (those of the batch rows and those holding replaced rows).
 
-The store is plain parquet with a single writer.  Each touched month is
-first materialised in a staging folder and only then written over its
-month, so a load that stops part-way can simply be run again: it computes
-the same batch from the same stored rows and source, and an upsert of rows
-already stored leaves them unchanged.
+The store is plain parquet with a single writer.  Touched months are first
+written in full to a staging folder, then copied over their months.  A load that
+stops part-way is finished by the next one before it looks at the stored dates, so no
+row is lost; see :mod:`ledgerspark.sources.staged`.
 """
 
 from __future__ import annotations
@@ -19,12 +18,16 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.session import bounded_broadcast, fresh_dir, reliable_checkpoint
+from ledgerspark.session import reliable_checkpoint
+from ledgerspark.sources import staged
 from ledgerspark.sources.sinks import MONTH_COLUMN, month_label, write_by_month
 
+#: Folder value of rows without a date.
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 def latest_stored_date(target: DataFrame, date_col: str):
     """Latest ``date_col`` of a stored fact.
@@ -107,42 +110,55 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_store(spark: SparkSession, target: str) -> DataFrame | None:
-    """The stored fact with its month column, or None if nothing is stored yet."""
-    if not _exists(spark, target):
+    """The stored fact with its month column, or None if nothing is stored yet.
+
+    An interrupted load that was ready to be copied is finished first.
+    """
+    ready = staged.pending(spark, target)
+    if ready is not None:
+        _copy_months(spark, target, ready["months"])
+        staged.finish(spark, target, made_here=False)
+    if all(n.startswith(("_", ".")) for n in staged.names(spark, target)):
         return None
-    return spark.read.option("mergeSchema", "true").parquet(target)
+    return _with_months(spark, target)
 
 
-def write_months(
-    spark: SparkSession, rows: DataFrame, target: str, months: Sequence[str | None], schema, date_col: str
-) -> None:
-    """Rewrite the given month folders of ``target`` with ``rows`` (which carry the month column).
+def _with_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a folder with their month as text, also where every row is undated."""
+    rows = spark.read.option("mergeSchema", "true").parquet(folder)
+    if dict(rows.dtypes).get(MONTH_COLUMN) == "void":
+        return rows.withColumn(MONTH_COLUMN, F.lit(None).cast("string"))
+    return rows
+
+
+def _copy_months(spark: SparkSession, target: str, months: Sequence[str | None]) -> None:
+    """Copy the staged months over those of ``target``.
 
-    The rows are first laid out by month in a staging folder (about one write
-    task per month, so no month gains a file per input task), then copied over
-    their months.  Months left without rows are overwritten with an empty file,
-    so that a key moved to another month does not leave its old row behind.
+    A month left without rows gets an empty file, so that a key moved to another month
+    does not leave its old row behind.
     """
-    staging = fresh_dir(spark, "merge-staging")
-    write_by_month(rows.drop(MONTH_COLUMN), staging, date_col)
-    staged = spark.read.option("mergeSchema", "true").parquet(staging) if _exists(spark, staging) else None
-    present = set()
-    if staged is not None:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
-        present = {r[0] for r in staged.select(MONTH_COLUMN).distinct().collect()}
-    empty = spark.createDataFrame([], schema).drop(MONTH_COLUMN)
-    for m in months:
-        if m not in present:
-            folder = "__HIVE_DEFAULT_PARTITION__" if m is None else m
-            empty.write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={folder}")
+    source = staged.staging_folder(target)
+    present = {n.split("=", 1)[1] for n in staged.names(spark, source) if n.startswith(f"{MONTH_COLUMN}=")}
+    rows = _with_months(spark, source)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
+    empty = spark.createDataFrame([], rows.drop(MONTH_COLUMN).schema)
+    for folder in {NULL_MONTH if m is None else m for m in months} - present:
+        empty.write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={folder}")
+
+
+def write_months(rows: DataFrame, target: str, months: Sequence[str | None], date_col: str) -> None:
+    """Replace the given month folders of ``target`` with ``rows``, which may read from them."""
+    spark = rows.sparkSession
+    source = staged.staging_folder(target)
+    plain = rows.drop(MONTH_COLUMN)
+    write_by_month(plain, source, date_col)
+    if not any(n.startswith(f"{MONTH_COLUMN}=") for n in staged.names(spark, source)):
+        empty = spark.createDataFrame([], plain.schema)
+        empty.write.mode("overwrite").parquet(f"{source}/{MONTH_COLUMN}={NULL_MONTH}")
+    staged.mark_ready(spark, target, {"months": list(months)})
+    _copy_months(spark, target, months)
+    staged.finish(spark, target, made_here=True)
 
 
 def upsert_into_months(
@@ -163,26 +179,29 @@ def upsert_into_months(
     stored = read_store(spark, target)
     batch = batch.withColumn(MONTH_COLUMN, month_label(date_col))
     if stored is None:
-        write_by_month(batch.drop(MONTH_COLUMN), target, date_col)
+        write_months(batch, target, [None], date_col)
         return
     batch = evolve_schema(stored.columns, batch, schema_mode)
     # the batch is read several times below: compute it once into the shared folder
     batch = reliable_checkpoint(batch)
-    batch_keys = bounded_broadcast(batch.select(key).where(F.col(key).isNotNull()).distinct())
-    hit = stored.join(batch_keys, key, "left_semi")
+    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    # keys and months only: which months hold rows to replace
+    hit = [r[0] for r in stored.select(key, MONTH_COLUMN).join(batch_keys, key, "left_semi").select(MONTH_COLUMN).distinct().collect()]
     if prefer is not None:
-        both = hit.unionByName(batch, allowMissingColumns=True)
+        replaced = stored.where(_in_months(hit)).join(batch_keys, key, "left_semi")
+        both = replaced.unionByName(batch, allowMissingColumns=True)
         batch = reliable_checkpoint(latest_per_key(both, key, prefer).select(*batch.columns))
-    months_df = hit.select(MONTH_COLUMN).unionByName(batch.select(MONTH_COLUMN)).distinct()
-    months = [r[0] for r in months_df.collect()]
+    months = sorted({*hit, *(r[0] for r in batch.select(MONTH_COLUMN).distinct().collect())}, key=str)
     if not months:
         return
-    month_filter = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])
-    if None in months:
-        month_filter = month_filter | F.col(MONTH_COLUMN).isNull()
-    untouched_keys = stored.where(month_filter).join(batch_keys, key, "left_anti")
-    merged = untouched_keys.unionByName(batch, allowMissingColumns=True)
-    write_months(spark, merged, target, months, merged.schema, date_col)
+    untouched = stored.where(_in_months(months)).join(batch_keys, key, "left_anti")
+    write_months(untouched.unionByName(batch, allowMissingColumns=True), target, months, date_col)
+
+
+def _in_months(months: Sequence[str | None]) -> Column:
+    """A filter on the month column that skips all other folders."""
+    inside = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])
+    return inside | F.col(MONTH_COLUMN).isNull() if None in months else inside
 
 
 def refresh_fact(

@@ -12,8 +12,6 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import bounded_broadcast
-
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
@@ -28,7 +26,7 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
     """Non-NULL child keys without a parent row, with the number of child rows carrying each."""
     keys = child.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("failing_rows"))
     parents = parent.select(F.col(field).alias("value")).where(F.col("value").isNotNull()).distinct()
-    return keys.join(bounded_broadcast(parents), "value", "left_anti")
+    return keys.join(parents, "value", "left_anti")
 
 
 def check_accepted_range(df: DataFrame, col: str, min_value=None, max_value=None) -> DataFrame:

@@ -38,10 +38,6 @@ def _small_frame(spark: SparkSession, columns: dict[str, tuple[pa.DataType, list
     return spark.createDataFrame(pa.table({n: pa.array(v, t) for n, (t, v) in columns.items()}))
 
 
-# Upper bound on the redated deliveries folded on the driver.
-MAX_DRIVER_ROWS = 1_000_000
-
-
 @dataclass(frozen=True)
 class ReplayPlan:
     """Small tables describing the sequence of loads.
@@ -57,13 +53,12 @@ class ReplayPlan:
     first_day: dt.date | None
 
 
-def _fold(days, sp_run, complex_rows, first_max, lookback):
-    """Latest stored date after each load, and each load's cutoff."""
-    by_id: dict[str, list[tuple]] = {}
-    for key, ext, ext_day, p in complex_rows:
-        by_id.setdefault(key, []).append((ext, ext_day, p))
-    for v in by_id.values():
-        v.sort(key=lambda t: (t[0], t[2] is not None, t[2] or dt.date.min))
+def _fold(days, sp_run, sequences, first_max, lookback):
+    """Latest stored date after each load, and each load's cutoff.
+
+    ``sequences`` holds the different courses that redated keys take: extraction day and
+    business date of each delivery in turn.
+    """
     cutoffs = [None]
     m = first_max
     for k in range(1, len(days)):
@@ -74,9 +69,9 @@ def _fold(days, sp_run, complex_rows, first_max, lookback):
         c = m - dt.timedelta(days=lookback)
         cutoffs.append(c)
         best = sp_run[k] if sp_run[k] is not None and sp_run[k] >= c else None
-        for versions in by_id.values():
+        for versions in sequences:
             chosen = None
-            for ext, ext_day, p in versions:
+            for ext_day, p in versions:
                 if ext_day > day:
                     break
                 if p is not None and p >= c:
@@ -87,35 +82,6 @@ def _fold(days, sp_run, complex_rows, first_max, lookback):
     return cutoffs
 
 
-def _fold_distributed(days, sp_run, complex_df: DataFrame, first_max, lookback):
-    """The same fold as :func:`_fold`, with the redated deliveries kept on the executors.
-
-    Used when there are too many such deliveries to bring to the driver: each
-    load is one small aggregation over them.
-    """
-    cutoffs = [None]
-    m = first_max
-    for k in range(1, len(days)):
-        if m is None:
-            cutoffs.append(None)
-            continue
-        c = m - dt.timedelta(days=lookback)
-        cutoffs.append(c)
-        best = sp_run[k] if sp_run[k] is not None and sp_run[k] >= c else None
-        latest = (
-            complex_df.where((F.col("_ext_day") <= F.lit(days[k])) & (F.col("_p") >= F.lit(c)))
-            .groupBy("_id")
-            .agg(F.max(F.struct("_ext", "_p")).alias("_v"))
-            .agg(F.max("_v._p").alias("_m"))
-            .first()["_m"]
-        )
-        if latest is not None and (best is None or latest > best):
-            best = latest
-        m = best
-    complex_df.unpersist()
-    return cutoffs
-
-
 def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col: str = "extracted_at") -> ReplayPlan:
     """Work out every load's cutoff from the source rows (``key``, ``date_col``, ``ts_col``)."""
     spark = rows.sparkSession
@@ -165,12 +131,17 @@ def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col:
             .where(F.col("_sp").isNull() | (F.col("_pmax") > F.col("_sp")))
             .select("_id")
         )
-        complex_df = base.join(relevant, "_id", "left_semi").select("_id", "_ext", "_ext_day", "_p").distinct()
-        complex_rows = complex_df.limit(MAX_DRIVER_ROWS + 1).collect()
-        if len(complex_rows) > MAX_DRIVER_ROWS:
-            cutoffs = _fold_distributed(days, sp_run, complex_df.persist(), first_max, lookback)
-        else:
-            cutoffs = _fold(days, sp_run, [tuple(r) for r in complex_rows], first_max, lookback)
+        # keys that were redated in the same way on the same days count once, so what is
+        # folded here is bounded by the calendar, not by the number of keys
+        course = F.sort_array(F.collect_set(F.struct("_ext", "_p", "_ext_day")))
+        courses = (
+            base.join(relevant, "_id", "left_semi")
+            .groupBy("_id")
+            .agg(F.transform(course, lambda d: F.struct(d["_ext_day"], d["_p"])).alias("_course"))
+            .select("_course")
+            .distinct()
+        )
+        cutoffs = _fold(days, sp_run, [[tuple(d) for d in r["_course"]] for r in courses.collect()], first_max, lookback)
     finally:
         base.unpersist()
         if ids is not None:

@@ -8,6 +8,7 @@ return the stored table read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from ledgerspark.operators.fx import convert_currency
 from ledgerspark.operators.metrics import query_metrics
 from ledgerspark.operators.replay import plan_replay, replay_final, replay_load_history, replay_missed
 from ledgerspark.plans.model import FinanceModel
-from ledgerspark.session import bounded_broadcast, fresh_dir
+from ledgerspark.session import fresh_dir, steady_dir
 from ledgerspark.sources.raw import load_seed, read_source
-from ledgerspark.sources.sinks import read_by_month, write_by_month, write_table
+from ledgerspark.sources.sinks import export_report, read_by_month, write_by_month, write_table
+from ledgerspark.sources.staged import read_whole
 
 
 def _model(spark: SparkSession, location: str, cfg: FinanceConfig | None = None) -> FinanceModel:
@@ -190,7 +192,15 @@ def _journal_replay(m: FinanceModel):
     return plan_replay(keys, "journal_entry_id", "posting_date", m.cfg.lookback_days)
 
 
-def refresh_journal_fact(spark: SparkSession, location: str) -> DataFrame:
+def _store_refreshed(fact: DataFrame, target: str, date_col: str, tests) -> DataFrame:
+    """Store a replayed fact by month with its test results beside it, and return it read back."""
+    write_by_month(fact, target, date_col)
+    stored = read_by_month(fact.sparkSession, target, fact.columns)
+    write_table(tests(stored), f"{target}_tests")
+    return stored
+
+
+def refresh_journal_fact(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """The journal fact after replaying every daily load of the extract history.
 
     Each extraction day is one load with a lookback on posting date, an upsert
@@ -198,15 +208,23 @@ def refresh_journal_fact(spark: SparkSession, location: str) -> DataFrame:
     """
     m = _model(spark, location)
     plan = _journal_replay(m)
-    return replay_final(m.journal_rows, plan, "journal_entry_id", "posting_date").select(*JOURNAL_COLUMNS)
+    fact = replay_final(m.journal_rows, plan, "journal_entry_id", "posting_date").select(*JOURNAL_COLUMNS)
+    target = target or fresh_dir(spark, "fct_journal_entries")
+    return _store_refreshed(fact, target, "posting_date", lambda stored: journal_tests(m, stored))
 
 
-def refresh_invoice_fact(spark: SparkSession, location: str) -> DataFrame:
+def refresh_invoice_fact(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """The invoice fact after replaying every daily load: lookback on invoice date, upsert by invoice id, new columns ignored."""
     m = _model(spark, location)
     keys = m.stg_invoices.select(F.col("invoice_number").alias("invoice_id"), "invoice_date", "extracted_at")
     plan = plan_replay(keys, "invoice_id", "invoice_date", m.cfg.lookback_days)
-    return replay_final(m.invoice_rows, plan, "invoice_id", "invoice_date").select(*INVOICE_COLUMNS)
+    fact = replay_final(m.invoice_rows, plan, "invoice_id", "invoice_date").select(*INVOICE_COLUMNS)
+    target = target or fresh_dir(spark, "fct_invoices")
+    return _store_refreshed(fact, target, "invoice_date", _invoice_tests)
+
+
+def _invoice_tests(invoices: DataFrame) -> DataFrame:
+    return quality.key_test_results("build_invoice_fact", invoices, ["invoice_id"], ["invoice_id", "invoice_date"])
 
 
 def missed_backdated_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -218,11 +236,11 @@ def missed_backdated_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def backfill_journal_fact(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Rebuild the stored journal fact month by month, resumable after a stop."""
+    """Rebuild the stored journal fact month by month; a call after a stop goes on where it ended."""
     from ledgerspark.operators.backfill import backfill_by_month
 
     m = _model(spark, location)
-    target = target or fresh_dir(spark, "fct_journal_entries_backfill")
+    target = target or steady_dir(spark, "fct_journal_entries_backfill", location)
     backfill_by_month(m.journal, target, "posting_date")
     return read_by_month(spark, target, JOURNAL_COLUMNS)
 
@@ -276,14 +294,19 @@ def revenue_ytd_by_entity(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def monthly_pnl(spark: SparkSession, location: str) -> DataFrame:
+def _saved(report: DataFrame, name: str, root: str | None) -> DataFrame:
+    """Store a report as table ``name`` under ``root``, or in a new folder, and return it read back."""
+    return export_report(report, root or fresh_dir(report.sparkSession, "reports"), name)
+
+
+def monthly_pnl(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly profit and loss: invoice revenue aligned with ledger COGS, operating expenses, D&A and net income."""
-    return reports.monthly_pnl(_model(spark, location).facts)
+    return _saved(reports.monthly_pnl(_model(spark, location).facts), "monthly_pnl", root)
 
 
-def quarterly_pnl(spark: SparkSession, location: str) -> DataFrame:
+def quarterly_pnl(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Profit and loss by calendar quarter, with the monthly metrics except D&A."""
-    return reports.quarterly_pnl(_model(spark, location).facts)
+    return _saved(reports.quarterly_pnl(_model(spark, location).facts), "quarterly_pnl", root)
 
 
 def yearly_pnl(spark: SparkSession, location: str) -> DataFrame:
@@ -291,24 +314,24 @@ def yearly_pnl(spark: SparkSession, location: str) -> DataFrame:
     return reports.yearly_pnl(_model(spark, location).facts)
 
 
-def balance_sheet(spark: SparkSession, location: str) -> DataFrame:
+def balance_sheet(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly current assets and liabilities movement, working capital, receivables and days sales outstanding."""
-    return reports.balance_sheet_metrics(_model(spark, location).facts)
+    return _saved(reports.balance_sheet_metrics(_model(spark, location).facts), "balance_sheet", root)
 
 
-def revenue_analysis(spark: SparkSession, location: str) -> DataFrame:
+def revenue_analysis(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly revenue by revenue type, customer and entity with invoice and customer counts."""
-    return reports.revenue_analysis(_model(spark, location).facts)
+    return _saved(reports.revenue_analysis(_model(spark, location).facts), "revenue_analysis", root)
 
 
-def revenue_by_quarter(spark: SparkSession, location: str) -> DataFrame:
+def revenue_by_quarter(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Revenue by fiscal year, fiscal quarter and revenue type with invoice and customer counts."""
-    return reports.revenue_by_quarter(_model(spark, location).facts)
+    return _saved(reports.revenue_by_quarter(_model(spark, location).facts), "revenue_by_quarter", root)
 
 
-def revenue_by_entity(spark: SparkSession, location: str) -> DataFrame:
+def revenue_by_entity(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly revenue by legal entity, fiscal labels and invoice currency."""
-    return reports.revenue_by_entity(_model(spark, location).facts)
+    return _saved(reports.revenue_by_entity(_model(spark, location).facts), "revenue_by_entity", root)
 
 
 def weekly_revenue(spark: SparkSession, location: str) -> DataFrame:
@@ -316,24 +339,24 @@ def weekly_revenue(spark: SparkSession, location: str) -> DataFrame:
     return reports.weekly_revenue(_model(spark, location).facts)
 
 
-def gl_by_department(spark: SparkSession, location: str) -> DataFrame:
+def gl_by_department(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly ledger totals by cost center, division and account category."""
-    return reports.gl_by_department(_model(spark, location).facts)
+    return _saved(reports.gl_by_department(_model(spark, location).facts), "gl_by_department", root)
 
 
-def gl_by_entity(spark: SparkSession, location: str) -> DataFrame:
+def gl_by_entity(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly ledger totals by legal entity, country, fiscal labels and account category."""
-    return reports.gl_by_entity(_model(spark, location).facts)
+    return _saved(reports.gl_by_entity(_model(spark, location).facts), "gl_by_entity", root)
 
 
-def gl_by_account(spark: SparkSession, location: str) -> DataFrame:
+def gl_by_account(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly ledger movement and distinct line counts by account and fiscal labels."""
-    return reports.gl_by_account(_model(spark, location).facts)
+    return _saved(reports.gl_by_account(_model(spark, location).facts), "gl_by_account", root)
 
 
-def gl_detail(spark: SparkSession, location: str) -> DataFrame:
+def gl_detail(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """The widest ledger export: thirteen grouping keys with converted movement and distinct lines."""
-    return reports.gl_detail(_model(spark, location).facts)
+    return _saved(reports.gl_detail(_model(spark, location).facts), "gl_detail", root)
 
 
 def gl_by_cost_center(spark: SparkSession, location: str) -> DataFrame:
@@ -341,24 +364,24 @@ def gl_by_cost_center(spark: SparkSession, location: str) -> DataFrame:
     return reports.gl_by_cost_center(_model(spark, location).facts)
 
 
-def opex_detail(spark: SparkSession, location: str) -> DataFrame:
+def opex_detail(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly operating expenses and D&A by cost center, department, division and account name."""
-    return reports.opex_detail(_model(spark, location).facts)
+    return _saved(reports.opex_detail(_model(spark, location).facts), "opex_detail", root)
 
 
-def balance_sheet_by_entity(spark: SparkSession, location: str) -> DataFrame:
+def balance_sheet_by_entity(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly balance-sheet movement by legal entity and country."""
-    return reports.balance_sheet_by_entity(_model(spark, location).facts)
+    return _saved(reports.balance_sheet_by_entity(_model(spark, location).facts), "balance_sheet_by_entity", root)
 
 
-def budget_variance(spark: SparkSession, location: str) -> DataFrame:
+def budget_variance(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly budget and forecast totals by cost center, division and account category, all versions added."""
-    return reports.budget_variance_report(_model(spark, location).facts)
+    return _saved(reports.budget_variance_report(_model(spark, location).facts), "budget_variance", root)
 
 
-def budget_by_account(spark: SparkSession, location: str) -> DataFrame:
+def budget_by_account(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Monthly budget and forecast totals by account, cost center, fiscal labels and version."""
-    return reports.budget_by_account(_model(spark, location).facts)
+    return _saved(reports.budget_by_account(_model(spark, location).facts), "budget_by_account", root)
 
 
 def budget_vs_actual_by_account(spark: SparkSession, location: str) -> DataFrame:
@@ -575,7 +598,7 @@ def fx_rate_coverage(spark: SparkSession, location: str) -> DataFrame:
         .groupBy(F.col("from_currency").alias("currency_code"), F.col("rate_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("rate_rows"), F.count("exchange_rate").alias("_usable"))
     )
-    out = used.join(bounded_broadcast(rates), ["currency_code", "month"], "left")
+    out = used.join(rates, ["currency_code", "month"], "left")
     rate_rows = F.coalesce(F.col("rate_rows"), F.lit(0)).cast("long")
     status = F.when(F.coalesce(F.col("_usable"), F.lit(0)) == 0, "missing").when(rate_rows > 1, "duplicated").otherwise("ok")
     return out.select("currency_code", "month", "ledger_lines", "invoice_rows", rate_rows.alias("rate_rows"), status.alias("status"))
@@ -594,7 +617,7 @@ def account_range_conformance(spark: SparkSession, location: str) -> DataFrame:
         F.col("category").alias("mapped_category"),
         F.col("financial_statement").alias("mapped_statement"),
     )
-    joined = chart.join(bounded_broadcast(ranges, 100_000), F.col("_n").between(F.col("_lo"), F.col("_hi")), "left")
+    joined = chart.join(ranges, F.col("_n").between(F.col("_lo"), F.col("_hi")), "left")
 
     def norm(c: str) -> F.Column:
         return F.lower(trim_spaces(c))
@@ -637,8 +660,6 @@ def export_reports(spark: SparkSession, location: str, root: str | None = None)
     The facts are built and stored once, then every report reads them.
     Returns one row per export with the row count of the stored table read back.
     """
-    from ledgerspark.sources.sinks import export_report
-
     m = _model(spark, location)
     root = root or fresh_dir(spark, "reporting_exports")
     facts = store_facts(m, fresh_dir(spark, "export-facts"))
@@ -649,19 +670,18 @@ def export_reports(spark: SparkSession, location: str, root: str | None = None)
     return spark.createDataFrame(counts, "export_name string, row_count bigint")
 
 
-def nightly_build(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+def nightly_build(spark: SparkSession, location: str, root: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """The whole daily run over one folder of extracts.
 
     Stages the extracts, stores the dimensions and the budget fact, loads the
     journal and invoice facts incrementally into their stores (a full build on
     the first run), snapshots the chart of accounts, runs the data tests and
-    exports the saved reports.  Returns one row per step with the row count of
-    what it stored.
+    exports the saved reports.  ``as_of`` is the run date, today unless given: it
+    sets the calendar's period flags and what counts as a future posting.  Returns
+    one row per step with the row count of what it stored.
     """
     from ledgerspark.operators.incremental import refresh_fact
-    from ledgerspark.sources.sinks import export_report
-
-    m = _model(spark, location)
+    m = _model(spark, location, default_config().with_as_of(as_of or dt.date.today()))
     root = (root or fresh_dir(spark, "finance")).rstrip("/")
     steps = []
 
@@ -679,26 +699,32 @@ def nightly_build(spark: SparkSession, location: str, root: str | None = None) -
     record("tests:fct_journal_entries", write_table(journal_tests(m, journal.select(*JOURNAL_COLUMNS)), f"{root}/tests_journal"))
     invoices = refresh_fact(spark, f"{root}/fct_invoices", m.invoice_rows, "invoice_id", "invoice_date", m.cfg.lookback_days, None)
     record("fct_invoices", invoices)
-    invoice_tests = quality.key_test_results("build_invoice_fact", invoices, ["invoice_id"], ["invoice_id", "invoice_date"])
-    record("tests:fct_invoices", write_table(invoice_tests, f"{root}/tests_invoices"))
+    record("tests:fct_invoices", write_table(_invoice_tests(invoices), f"{root}/tests_invoices"))
     snap = history.snapshot_run(
-        _read_if_exists(spark, f"{root}/snap_chart_of_accounts"), m.raw("raw_chart_of_accounts")
+        read_whole(spark, f"{root}/snap_chart_of_accounts"), m.raw("raw_chart_of_accounts")
     )
-    from ledgerspark.sources.sinks import replace_table
-
-    staging = fresh_dir(spark, "snap_chart_of_accounts-staging")
-    record("snap_chart_of_accounts", replace_table(snap, f"{root}/snap_chart_of_accounts", staging))
-    record("tests", write_table(test_fact_keys(spark, location), f"{root}/tests"))
+    record("snap_chart_of_accounts", write_table(snap, f"{root}/snap_chart_of_accounts"))
+    record("tests", write_table(data_tests(m, journal, invoices), f"{root}/tests"))
     facts = {"journal": journal.select(*JOURNAL_COLUMNS), "invoices": invoices.select(*INVOICE_COLUMNS), "budget": m.budget}
     for name, report in reports.SAVED_REPORTS.items():
         record(f"export:{name}", export_report(report(facts), f"{root}/reporting_exports", name))
     return spark.createDataFrame(steps, "step string, row_count bigint")
 
 
-def _read_if_exists(spark: SparkSession, path: str):
-    from ledgerspark.operators.incremental import read_store
+def data_tests(m: FinanceModel, journal: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Failure counts of the tests on data rather than keys: ``test`` and ``failures``.
 
-    return read_store(spark, path)
+    Ledger lines that arrived without a journal number or posting date, stored lines
+    posted after the run date, and fiscal periods with negative net revenue.
+    """
+    found = {
+        "source_journal_number_not_null": quality.check_not_null(m.raw("raw_gl_journal_entries"), "journal_number"),
+        "source_posting_date_not_null": quality.check_not_null(m.raw("raw_gl_journal_entries"), "posting_date"),
+        "no_future_postings": quality.check_no_future_postings(journal, m.cfg.as_of),
+        "revenue_positive": quality.check_revenue_positive(invoices),
+    }
+    counts = [rows.agg(F.lit(name).alias("test"), F.count("*").alias("failures")) for name, rows in found.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- load and conversion diagnostics
@@ -749,7 +775,7 @@ def fx_fallback_impact(spark: SparkSession, location: str) -> DataFrame:
         used = df.where(F.col("currency_code").isNotNull() & F.col(date_col).isNotNull() & (F.col("currency_code") != rc))
         used = used.select("currency_code", F.trunc(date_col, "month").alias("month"), net.alias("_net"))
         return (
-            used.join(bounded_broadcast(usable), ["currency_code", "month"], "left_anti")
+            used.join(usable, ["currency_code", "month"], "left_anti")
             .groupBy("currency_code", "month")
             .agg(F.count(F.lit(1)).alias(rows_name), F.sum("_net").cast("decimal(38,2)").alias(amount_name))
         )

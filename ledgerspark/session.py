@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -18,12 +18,6 @@ def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
-    if not base and spark.sparkContext.master.startswith("local"):
-        # a single-machine session: its local disk is the shared folder
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
-        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; give the session a shared folder "
@@ -37,15 +31,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/ledgerspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
-
-    Dimensions, the calendar and first-of-month rates are small by nature, but
-    their size is counted rather than assumed.  Beyond the bound the frame is
-    returned unhinted and Spark plans a shuffle join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def steady_dir(spark: SparkSession, name: str, location: str) -> str:
+    """The folder under the shared folder where a job over ``location`` keeps ``name``, the same in every run."""
+    return f"{shared_dir(spark)}/ledgerspark/{name}-{hashlib.sha256(location.encode()).hexdigest()[:12]}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

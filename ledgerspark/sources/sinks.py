@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.sources.staged import replace_whole
+
 MONTH_COLUMN = "month"
 
 
@@ -20,21 +22,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, target: str) -> DataFrame:
-    """Replace the table at ``target`` in full and return it read back."""
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
-
-
-def replace_table(df: DataFrame, target: str, staging: str) -> DataFrame:
-    """Replace ``target`` with ``df`` even when ``df`` reads from ``target``.
+    """Replace the table at ``target`` in full and return it read back.
 
-    The result is first written to ``staging`` and then copied over the
-    target, so the target is only replaced after the new content is complete.
+    ``df`` may read from ``target``.  A stop leaves the old table or, after the next
+    write, the new one; see :mod:`ledgerspark.sources.staged`.
     """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return replace_whole(df, target)
 
 
 def month_label(date_col: Column | str) -> Column:
@@ -43,35 +36,15 @@ def month_label(date_col: Column | str) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
-def write_by_month(
-    df: DataFrame, target: str, date_col: str, mode: str = "overwrite", writers_per_month: int | None = None
-) -> None:
+def write_by_month(df: DataFrame, target: str, date_col: str) -> None:
     """Store a fact in one folder per month of ``date_col``.
 
-    Rows are hash-partitioned by month and a salt, so each write task holds
-    about one month and the files inside a month are sorted by date; a reader
-    that filters on the month column prunes the other folders.  The salt (a
-    hash of the row modulo ``writers_per_month``, by default the cores divided
-    by 64) splits every month, including one holding a large share of the
-    rows, over several tasks.  Unlike range partitioning this needs no
-    sampling pass over the input.  With ``mode='dynamic'`` only the months
-    present in ``df`` are replaced.
+    Rows are dealt out by month and then evened out by size (adaptive execution's
+    rebalancing), so small months share a task and a month with a large share of
+    the rows is split over several.  Rows inside a file are sorted by date.
     """
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    salts = writers_per_month or max(1, parts // 64)
-    out = (
-        df.withColumn(MONTH_COLUMN, month_label(date_col))
-        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
-        .repartition(parts, MONTH_COLUMN, "_salt")
-        .sortWithinPartitions(MONTH_COLUMN, date_col)
-        .drop("_salt")
-    )
-    writer = out.write.partitionBy(MONTH_COLUMN)
-    if mode == "dynamic":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode(mode)
-    writer.parquet(target)
+    out = df.withColumn(MONTH_COLUMN, month_label(date_col)).hint("rebalance", MONTH_COLUMN)
+    out.sortWithinPartitions(MONTH_COLUMN, date_col).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(target)
 
 
 def read_by_month(spark, target: str, columns: list[str] | None = None) -> DataFrame:

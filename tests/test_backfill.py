@@ -20,3 +20,13 @@ def test_resume_after_stop(spark, data_root, scratch):
     got = sorted(map(tuple, read_by_month(spark, target, JOURNAL_COLUMNS).collect()), key=str)
     want = sorted(map(tuple, fact.collect()), key=str)
     assert got == want
+
+
+def test_finished_rebuild_can_be_run_again(spark, scratch):
+    import datetime as dt
+
+    fact = spark.createDataFrame([(1, dt.date(2024, 1, 5), 10), (2, dt.date(2024, 2, 5), 20)], "id int, d date, amount int")
+    target = f"{scratch}/again"
+    backfill_by_month(fact, target, "d")
+    backfill_by_month(fact.withColumn("amount", fact.amount + 1), target, "d")
+    assert sorted(r.amount for r in read_by_month(spark, target, ["amount"]).collect()) == [11, 21]

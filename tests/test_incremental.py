@@ -56,3 +56,46 @@ def test_lookback_and_merge_rules(spark):
     batch = spark.createDataFrame([("a", D(2024, 6, 2), 9, T(2024, 6, 3)), (None, D(2024, 6, 2), 7, T(2024, 6, 3))], SCHEMA)
     merged = merge_upsert(target.unionByName(spark.createDataFrame([(None, D(2024, 1, 1), 3, T(2024, 1, 2))], SCHEMA)), batch, "id")
     assert _rows(merged) == sorted([("a", D(2024, 6, 2), 9), (None, D(2024, 1, 1), 3), (None, D(2024, 6, 2), 7)], key=str)
+
+
+def test_load_that_stops_loses_nothing(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    import pytest
+
+    from ledgerspark.operators import incremental
+
+    def rows(*items):
+        return spark.createDataFrame(items, "id string, d date, extracted_at timestamp_ntz")
+
+    day = lambda m, d: dt.date(2024, m, d)
+    at = lambda d: dt.datetime(2024, 2, d)
+    first, second = [("a", day(1, 30), at(1)), ("b", day(2, 1), at(1))], [("c", day(1, 31), at(3)), ("d", day(2, 9), at(3))]
+    target = f"{scratch}/fact"
+    load = lambda items: incremental.refresh_fact(spark, target, rows(*items), "id", "d", 3)
+    load(first)
+    copy = incremental._copy_months
+
+    def half(spark_, target_, months):
+        # only the newest month gets into place before the stop
+        newest = spark.read.parquet(incremental.staged.staging_folder(target_)).where("month = '2024-02'")
+        newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target_)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_copy_months", half)
+        with pytest.raises(RuntimeError):
+            load(second)
+    assert incremental._copy_months is copy
+    assert sorted(r.id for r in load(second).collect()) == ["a", "b", "c", "d"]
+
+
+def test_empty_first_load(spark, scratch):
+    import datetime as dt
+
+    from ledgerspark.operators.incremental import refresh_fact
+
+    empty = spark.createDataFrame([], "id string, d date, extracted_at timestamp_ntz")
+    assert refresh_fact(spark, f"{scratch}/fact", empty, "id", "d").count() == 0
+    later = spark.createDataFrame([("a", dt.date(2024, 1, 1), dt.datetime(2024, 1, 2))], empty.schema)
+    assert refresh_fact(spark, f"{scratch}/fact", later, "id", "d").count() == 0  # an empty store admits nothing

@@ -108,3 +108,31 @@ def test_metric_query_rejects_keys_not_shared(spark, data_root):
         reports.query_metrics(m.facts, ["net_revenue", "cogs"], by=["account_category"])
     out = reports.query_metrics(m.facts, ["net_revenue", "entry_count"])
     assert out.count() == 1
+
+
+def test_nightly_run_depends_on_its_date_and_reports_planted_faults(spark, scratch):
+    import datetime as dt
+
+    from fixtures import write_example
+
+    folder = write_example(spark, f"{scratch}/raw")
+    flags = {}
+    for as_of in (dt.date(2024, 6, 30), dt.date(2021, 4, 1)):
+        root = f"{scratch}/{as_of}"
+        jobs.nightly_build(spark, folder, root=root, as_of=as_of)
+        calendar = spark.read.parquet(f"{root}/dim_fiscal_calendar")
+        flags[as_of] = calendar.where("is_current_period").agg({"calendar_date": "min"}).first()[0]
+        tests = {r.test: r.failures for r in spark.read.parquet(f"{root}/tests").collect()}
+        stored = spark.read.parquet(f"{root}/fct_journal_entries")
+        assert tests["no_future_postings"] == stored.where(F.col("posting_date") > F.lit(as_of)).count()
+    assert len(set(flags.values())) == 2
+    assert tests["no_future_postings"] > 0
+
+
+def test_reports_are_stored(spark, scratch):
+    from fixtures import write_example
+
+    folder = write_example(spark, f"{scratch}/raw")
+    jobs.monthly_pnl(spark, folder, root=f"{scratch}/reports")
+    stored = spark.read.parquet(f"{scratch}/reports/monthly_pnl")
+    assert stored.count() > 0 and stored.columns[0] == "metric_time__month"

@@ -31,21 +31,20 @@ def test_date_filter_reaches_the_scan(spark, data_root):
     assert "posting_date" in scan and "GreaterThan" in scan
 
 
-def test_lookups_beyond_the_bound_use_shuffle_joins(spark, data_root, monkeypatch):
-    import ledgerspark.operators.dimensions as dimensions
+def test_lookups_beyond_the_bound_use_shuffle_joins(spark, data_root):
     from ledgerspark.plans.model import FinanceModel
 
     loc = os.path.join(data_root, "sf0.001")
-    hinted = FinanceModel(spark, loc)
-    expected = sorted(map(tuple, jobs.reports.gl_by_entity(hinted.facts).collect()), key=str)
-    monkeypatch.setattr(dimensions, "MAX_BROADCAST_ROWS", 0)
+    small = FinanceModel(spark, loc)
+    expected = sorted(map(tuple, jobs.reports.gl_by_entity(small.facts).collect()), key=str)
+    assert "BroadcastHashJoin" in _plan(small.journal)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        unhinted = FinanceModel(spark, loc)
-        plan = _plan(unhinted.journal)
+        large = FinanceModel(spark, loc)
+        plan = _plan(large.journal)
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-        got = sorted(map(tuple, jobs.reports.gl_by_entity(unhinted.facts).collect()), key=str)
+        got = sorted(map(tuple, jobs.reports.gl_by_entity(large.facts).collect()), key=str)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

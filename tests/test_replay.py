@@ -137,22 +137,17 @@ def test_daily_job_matches_replay(spark, scratch):
     assert len(os.listdir(target.replace("file:", ""))) >= 2
 
 
-def test_distributed_fold_matches_driver_fold(spark, monkeypatch):
-    import ledgerspark.operators.replay as replay
-
+def test_keys_redated_alike_are_folded_once(spark):
     rows = [
         ("h", D(2030, 5, 1), T(2024, 1, 8, 1), 1),
         ("h", D(2024, 1, 8), T(2024, 1, 9, 1), 2),
+        ("h2", D(2030, 5, 1), T(2024, 1, 8, 2), 7),
+        ("h2", D(2024, 1, 8), T(2024, 1, 9, 5), 8),
         ("a", D(2024, 1, 1), T(2024, 1, 2, 1), 3),
         ("c", D(2024, 1, 2), T(2024, 1, 3, 1), 4),
         ("c", D(2024, 1, 9), T(2024, 1, 10, 1), 5),
         ("j", D(2030, 4, 29), T(2024, 1, 11, 1), 6),
     ]
-    df = spark.createDataFrame(rows, "id string, p date, extracted_at timestamp_ntz, rid long")
-    on_driver = [tuple(r) for r in replay.plan_replay(df, "id", "p", 3).runs.orderBy("_k").collect()]
-    monkeypatch.setattr(replay, "MAX_DRIVER_ROWS", 1)
-    distributed = [tuple(r) for r in replay.plan_replay(df, "id", "p", 3).runs.orderBy("_k").collect()]
-    assert on_driver == distributed
     _compare(spark, rows)
 
 

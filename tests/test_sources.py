@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.sources.raw import RAW_TABLES, load_seed, read_source
-from ledgerspark.sources.sinks import read_by_month, write_by_month
+from ledgerspark.sources.sinks import read_by_month, write_by_month, write_table
 
 
 def test_seed_csv_is_typed_and_strict(spark, scratch):
@@ -46,11 +46,48 @@ def test_month_layout_round_trip(spark, scratch):
     assert "PartitionFilters" in plan and pruned.count() == 1
 
 
-def test_hot_month_is_split_over_writers(spark, scratch):
-    # one month holding every row, as a skewed extract would
-    df = spark.range(0, 4000).select(F.col("id").cast("int").alias("id"), F.lit(dt.date(2024, 5, 17)).alias("d"))
-    write_by_month(df, f"{scratch}/hot", "d", writers_per_month=4)
-    folder = f"{scratch}/hot/month=2024-05".replace("file:", "")
-    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
-    assert len(files) >= 2
-    assert read_by_month(spark, f"{scratch}/hot", ["id"]).count() == 4000
+def _files(folder):
+    return {d: len([f for f in os.listdir(f"{folder}/{d}") if f.endswith(".parquet")]) for d in os.listdir(folder) if d.startswith("month=")}
+
+
+def test_hot_month_is_split_and_small_ones_are_not(spark, scratch):
+    # one month holds nearly every row, as a skewed extract would
+    day = F.when(F.col("id") < 100, F.lit(dt.date(2024, 1, 2))).otherwise(F.lit(dt.date(2024, 5, 17)))
+    df = spark.range(0, 300000, 1, 8).select(F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("x"), day.alias("d"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_by_month(df, f"{scratch}/hot", "d")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = _files(f"{scratch}/hot".replace("file:", ""))
+    assert files["month=2024-05"] >= 4 and files["month=2024-01"] == 1
+    assert read_by_month(spark, f"{scratch}/hot", ["id"]).count() == 300000
+
+
+def test_replacement_that_stops_is_finished_by_the_next_run(spark, scratch, monkeypatch):
+    from ledgerspark.sources import staged
+
+    target = f"{scratch}/table"
+    write_table(spark.range(3), target)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(staged, "copy_whole", stop)
+        with pytest.raises(RuntimeError):
+            write_table(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+    assert staged.read_whole(spark, target).count() == 5
+    # a table may be replaced by rows that read from it
+    write_table(staged.read_whole(spark, target).where("id > 0"), target)
+    assert sorted(r.id for r in staged.read_whole(spark, target).collect()) == [1, 2, 3, 4]
+    assert not staged.exists(spark, staged.staging_folder(target))
+
+
+def test_failed_query_leaves_the_table(spark, scratch):
+    target = f"{scratch}/kept"
+    write_table(spark.range(3), target)
+    with pytest.raises(Exception):
+        write_table(spark.range(3).select(F.raise_error(F.lit("made-up failure")).alias("id")), target)
+    assert spark.read.parquet(target).count() == 3
