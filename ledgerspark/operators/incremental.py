@@ -143,7 +143,10 @@ def _copy_months(spark: SparkSession, target: str, months: Sequence[str | None])
     rows = _with_months(spark, source)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
     empty = spark.createDataFrame([], rows.drop(MONTH_COLUMN).schema)
-    for folder in {NULL_MONTH if m is None else m for m in months} - present:
+    stored = set(staged.names(spark, target))
+    for folder in {NULL_MONTH if m is None else m for m in months}:
+        if folder in present and f"{MONTH_COLUMN}={folder}" in stored:
+            continue
         empty.write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={folder}")
 
 
