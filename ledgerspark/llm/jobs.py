@@ -16,6 +16,7 @@ from ledgerspark.llm import (
     language_id,
     mixing,
     pieces,
+    repeated_bytes,
     sentence_spans,
     simhash,
     top_k,
@@ -52,6 +53,12 @@ def group_near_copies(spark: SparkSession, location: str) -> DataFrame:
     return simhash.near_duplicate_groups(read(spark, location, "documents"), shingle_words=4, radius=4)
 
 
+def drop_repeated_bytes(spark: SparkSession, location: str) -> DataFrame:
+    """What every document keeps without the 50-byte strings of earlier ones: sizes and a digest."""
+    kept = repeated_bytes.remove_repeated_bytes(read(spark, location, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def group_near_vectors(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate group of every embedding among those of its label."""
     return vector_duplicates.near_duplicate_vectors(read(spark, location, "embeddings"), least=0.93)
