@@ -27,8 +27,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import reliable_checkpoint
-
 LENGTH, GRAM = 50, 20
 #: Bytes before an anchor that a string around it can cover, and all such bytes.
 BEFORE, AROUND = LENGTH - GRAM, 2 * LENGTH - GRAM
@@ -36,9 +34,26 @@ BEFORE, AROUND = LENGTH - GRAM, 2 * LENGTH - GRAM
 PART_BYTES = 32 << 20
 EVERY = (1 << (BEFORE + 1)) - 1
 ANCHOR = np.dtype([("bucket", "<u8"), ("around", "<u8"), ("id", "<i8"), ("at", "<i4")])
+#: Bytes of an anchor that travel: 5 of the bucket and 6 of the surroundings tell them apart within a part.
+PLANES = [*range(0, 5), *range(8, 14), *range(16, 28)]
+PLACE = [*range(16, 28)]
 FOUND = "id long, at long, starts long, bucket long"
 
 
+def pack(rows: np.ndarray, planes: list[int]) -> bytes:
+    """Anchors as byte columns, which compress well because ids and places change slowly."""
+    return rows.view(np.uint8).reshape(-1, ANCHOR.itemsize)[:, planes].T.tobytes()
+
+
+def unpack(data: list[bytes], planes: list[int]) -> np.ndarray:
+    """Anchors from packed ones; bytes that did not travel are zero."""
+    parts = [np.frombuffer(d, np.uint8).reshape(len(planes), -1).T for d in data]
+    rows = np.zeros((sum(map(len, parts)), ANCHOR.itemsize), np.uint8)
+    if parts:
+        rows[:, planes] = np.concatenate(parts)
+    return rows.reshape(-1).view(ANCHOR)
+
+
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     out = a * np.uint64(0x9E3779B97F4A7C15)
     out += b
@@ -121,7 +136,7 @@ def _grouped(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             packed = [some[order[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
             kept = [i for i, p in enumerate(packed) if len(p)]
-            data = [(packed[i][["id", "at"]].astype(np.dtype([("id", "<i8"), ("at", "<i4")])) if settled else packed[i]).tobytes() for i in kept]
+            data = [pack(packed[i], PLACE if settled else PLANES) for i in kept]
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), pa.array([settled] * len(kept), pa.bool_()), pa.array(data, pa.binary())], names=["part", "settled", "data"])
 
 
@@ -129,8 +144,8 @@ def _compared(table: pa.Table) -> pa.Table:
     """Anchors whose strings all repeat, and with their bucket those that need a closer look."""
     settled = table.column("settled").to_pylist()
     data = table.column("data").to_pylist()
-    known = np.frombuffer(b"".join(d for d, s in zip(data, settled) if s), np.dtype([("id", "<i8"), ("at", "<i4")]))
-    rows = np.frombuffer(b"".join(d for d, s in zip(data, settled) if not s), ANCHOR)
+    known = unpack([d for d, s in zip(data, settled) if s], PLACE)
+    rows = unpack([d for d, s in zip(data, settled) if not s], PLANES)
     later, mixed = repeats(rows) if len(rows) else (np.empty(0, bool),) * 2
     look = rows[mixed & ~later]
     ids = np.concatenate((known["id"], rows["id"][later], look["id"]))
@@ -219,17 +234,20 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Returns one row per input row: the id (a unique integer), ``kept`` (the remaining bytes,
     which may cut a character in two), ``n_bytes``, ``n_removed`` and ``n_spans``, the number of
     removed runs.  A null text is empty.  Repeats inside a document or among rows with
-    the same id stay.  Strings never reach across documents.
+    the same id stay, and a row without an id stays whole.  Strings never reach across documents.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(size / PART_BYTES))
-    packed = rows.where(f"length(text) >= {LENGTH}").mapInArrow(lambda b: _grouped(b, parts), "part long, settled boolean, data binary")
-    found = reliable_checkpoint(packed.groupBy("part").applyInArrow(_compared, FOUND))
+    known = rows.where("id is not null")
+    packed = known.where(f"length(text) >= {LENGTH}").mapInArrow(lambda b: _grouped(b, parts), "part long, settled boolean, data binary")
+    found = packed.groupBy("part").applyInArrow(_compared, FOUND)
     opened = found.where("starts = 0").groupBy("id").agg(F.collect_list(F.struct("at", "bucket")).alias("opened"))
-    around = rows.join(opened, "id").select("id", "text", "opened").mapInArrow(_surroundings, "id long, at long, bucket long, data binary")
+    around = known.join(opened, "id").select("id", "text", "opened").mapInArrow(_surroundings, "id long, at long, bucket long, data binary")
     closer = around.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(4 * parts))).applyInArrow(_refined, FOUND)
     places = found.where("starts != 0").unionByName(closer).groupBy("id").agg(F.collect_list(F.struct("at", "starts")).alias("found"))
-    result = rows.join(places, "id", "left").select("id", "text", "found")
+    # anchors and texts are read twice here, and Spark shuffles each of them once
+    result = known.join(places, "id", "left").select("id", "text", "found")
+    result = result.unionByName(rows.where("id is null").withColumn("found", F.lit(None)))
     return result.mapInArrow(_kept, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)
 
