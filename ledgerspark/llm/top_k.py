@@ -21,15 +21,28 @@ from ledgerspark.llm.blocks import matrix, packed
 QUERY_BLOCK, ROW_BLOCK = 256, 16384
 
 
+def _largest(values: np.ndarray) -> int:
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
+
+
 def scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Inner products of sparse ``queries`` with ``rows``: one line per query, exact in 64-bit integers."""
-    total = np.zeros((len(queries), len(rows)), np.int64)
-    for term in range(min(queries.shape[1], rows.shape[1])):
-        posted = np.flatnonzero(rows[:, term])
-        weights = rows[posted, term]
-        every = len(posted) == len(rows)
-        for q in np.flatnonzero(queries[:, term]):
-            total[q, slice(None) if every else posted] += queries[q, term] * weights
+    """Inner products of sparse whole-number ``queries`` with ``rows``: one line per query.
+
+    Always exact: sums that fit are kept in 32 bits, which halves the memory to pass over.
+    A posting list that holds a fair part of the rows is stored with its zeros, as adding
+    to neighbours is much faster than scattering.
+    """
+    width = min(queries.shape[1], rows.shape[1])
+    kind = np.int32 if _largest(queries) * _largest(rows) * width < 1 << 31 else np.int64
+    postings = []
+    for weights in rows.T[:width].astype(kind, order="C"):
+        at = np.flatnonzero(weights)
+        postings.append((slice(None), weights) if len(at) * 8 > len(rows) else (at, weights[at]))
+    total = np.zeros((len(queries), len(rows)), kind)
+    for line, query in zip(total, queries[:, :width].astype(kind)):
+        for term in np.flatnonzero(query):
+            at, weights = postings[term]
+            line[at] += weights * query[term]
     return total
 
 
@@ -67,13 +80,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 query_ids, asked_, ids, vectors_ = (batch.column(c).slice(i, 1).flatten() for c in range(4))
                 query_ids, ids = query_ids.to_numpy(), ids.to_numpy()
                 found = scores(matrix(asked_, np.int64), matrix(vectors_, np.int64))
-                for own, line in zip(query_ids, found):
-                    top = best(line, ids, k + 1)
-                    top = top[ids[top] != own][:k]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(top), own)), pa.array(ids[top]), pa.array(line[top])],
-                        names=["query_id", "id", "score"],
-                    )
+                tops = [best(line, ids, k + 1) for line in found]
+                tops = [top[ids[top] != own][:k] for own, top in zip(query_ids, tops)]
+                if tops:
+                    score = np.concatenate([line[top] for line, top in zip(found, tops)]).astype(np.int64)
+                    columns = [np.repeat(query_ids, [len(top) for top in tops]), ids[np.concatenate(tops)], score]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
     met = each.join(rows.select("block", "id", "vector"), "block").select("query_id", "query", "id", "vector")
     found = met.mapInArrow(run, "query_id long, id long, score long")

@@ -214,3 +214,10 @@ def test_languages_of_held_out_documents(spark, data_root):
     tested = found.join(table.where("doc_id % 2 = 1"), F.col("id") == F.col("doc_id"))
     assert tested.where("language = lang").count() >= 0.98 * tested.count()
     assert {(r.language, r.accepted) for r in found.where("id < 0").collect()} == {("und", False)}
+
+
+@pytest.mark.parametrize("filled, largest", [(1.0, 60), (0.05, 60), (0.5, 1 << 28)])
+def test_scores_are_exact(filled, largest):
+    rng = np.random.default_rng(3)
+    queries, rows = (np.where(rng.random((n, 9)) < filled, rng.integers(-largest, largest, (n, 9)), 0) for n in (7, 300))
+    assert (top_k.scores(queries, rows) == queries @ rows.T).all()
