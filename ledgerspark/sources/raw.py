@@ -50,6 +50,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("created_at", _TS),
         ("extracted_at", _TS),
     ),
+    "raw_gl_trading_partners": _schema(
+        ("journal_number", _S),
+        ("line_number", _INT),
+        ("company_code", _S),
+        ("partner_company_code", _S),
+        ("extracted_at", _TS),
+    ),
     "raw_invoices": _schema(
         ("invoice_number", _S),
         ("invoice_date", _DATE),

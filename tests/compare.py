@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "raw_gl_journal_entries", "raw_invoices", "raw_budget", "raw_chart_of_accounts",
     "raw_chart_of_accounts_extracts", "raw_cost_centers", "raw_legal_entities", "raw_fx_rates",
-    "account_category_mapping",
+    "account_category_mapping", "raw_gl_trading_partners",
 ]
 
 
