@@ -81,13 +81,15 @@ class TextModel:
 
 
 def train(labelled: DataFrame, sample: int = 4000, text_col: str = "text", label_col: str = "lang", id_col: str = "doc_id") -> TextModel:
-    """Count the trigrams of up to ``sample`` labelled texts, picked by a hash of their id.
+    """Count the trigrams of about ``sample`` labelled texts, or of all if there are fewer.
 
+    A hash of the id decides on each row by itself, so no texts are moved to pick them.
     What reaches the driver is at most one count per language and bucket.
     """
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    picked = rows.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order"))
-    picked = picked.orderBy("order").limit(sample).select("label", "text")
+    rows = labelled.where(F.col(label_col).isNotNull())
+    share = min(1.0, sample / max(1, rows.count()))
+    chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 31)) < int(share * (1 << 31))
+    picked = rows.where(chosen & F.col(text_col).isNotNull()).select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
