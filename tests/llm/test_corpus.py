@@ -108,6 +108,25 @@ def test_passages_go_and_other_texts_stay(docs, texts):
     assert found[25].asDict().keys() == set(docs.columns)
 
 
+@pytest.mark.parametrize("space", [" ", ""])
+def test_passages_inside_sentences_go(spark, space):
+    rng = random.Random(7)
+    letters = "abcdefgh" if space else "\u65e5\u6708\u5c71\u5ddd\u7530\u4eba\u5927\u5c0f"
+    say = lambda n: space.join("".join(rng.choice(letters) for _ in range(5 if space else 1)) for _ in range(n))
+    shared = [say(n) for n in [51] * 20 + [90] * 20]
+    rows = [(i, say(40) + space + s + space + say(30)) for i, s in enumerate(shared)]
+    rows += [(100 + i, say(3 + i) + space + s + space + say(25)) for i, s in enumerate(shared)]
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    before = dict(rows)
+    assert all(found[i] == before[i] for i in range(40))
+    assert all(len(before[i]) - len(found[i]) >= len(say(20)) and found[i][:3] == before[i][:3] for i in range(100, 140))
+
+
+def test_a_repeat_that_overlaps_itself_stays_once():
+    none = np.empty(0, np.int64)
+    assert sentence_spans.without_repeats("on " * 50, none, 3, 20) == "on " * 20
+
+
 def test_mix_keeps_its_targets(docs, texts):
     plan = mixing.plan_mix(docs).select("row.doc_id", "row.source", "size", "source_size", "target", "copies")
     rows = plan.collect()
