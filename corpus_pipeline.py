@@ -15,13 +15,16 @@ from ledgerspark.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents in one of the corpus' languages, with ``lang`` set to what was found."""
+    """Documents in one of the corpus' languages, with ``lang`` set to what was found.
+
+    Each row is judged by its own text, label and source, also if it has no id or shares it.
+    """
     none = F.lit(None).cast("string")
-    texts = docs.select(
-        F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), none.alias("suffix"), F.col("source").alias("host"), none.alias("domain")
-    )
-    found = language_id.identify(texts, language_id.train(docs)).where("accepted").select(F.col("id").alias("doc_id"), "language")
-    kept = docs.join(found.dropDuplicates(["doc_id"]), "doc_id")
+    # rows that agree in all of this get the same answer
+    key = F.struct("doc_id", "lang", "source", F.md5(F.col("text").cast("binary")).alias("digest"))
+    texts = docs.select(key.alias("id"), "text", F.col("lang").alias("declared"), none.alias("suffix"), F.col("source").alias("host"), none.alias("domain"))
+    found = language_id.identify(texts, language_id.train(docs)).where("accepted").select(F.col("id").alias("row_key"), "language").dropDuplicates(["row_key"])
+    kept = docs.withColumn("row_key", key).join(found, "row_key")
     return kept.select(*[F.col("language").alias("lang") if c == "lang" else c for c in docs.columns])
 
 
@@ -31,7 +34,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those with no text left go."""
+    """Documents without passages that an earlier one holds; those with no text left go.
+
+    Documents without an id have no place in the order and stay whole.
+    """
     left = sentence_spans.remove_repeated_passages(docs).where(F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

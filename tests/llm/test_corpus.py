@@ -224,6 +224,18 @@ def test_page_text():
     assert [html_text.main_text(x, model) for x in (None, "", "<", "<!-- a", "<p")] == [""] * 5
 
 
+def test_language_stage_judges_rows_without_or_with_shared_ids(spark, data_root):
+    import corpus_pipeline
+
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    clean = corpus_pipeline.keep_known_languages(spark, table, "").select("text", "lang", "source").collect()
+    for changed in (F.lit(None), F.lit(3)):
+        same = table.withColumn("doc_id", changed.cast(table.schema["doc_id"].dataType))
+        found = corpus_pipeline.keep_known_languages(spark, same, "")
+        assert found.columns == table.columns
+        assert sorted(found.select("text", "lang", "source").collect(), key=str) == sorted(clean, key=str)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     none = F.lit(None).cast("string")
