@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of every near-duplicate group."""
+    """One document of every near-duplicate group, also of rows that were delivered twice."""
     return simhash.one_per_group(docs, shingle_words=4, radius=4)
 
 

@@ -162,7 +162,12 @@ def near_duplicate_groups(
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group, with all their columns."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
-    keep = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(keep, id_col, "left_semi").select(*docs.columns)
+    """One document of every near-duplicate group, with all its columns.
+
+    It is the one with the smallest id; rows without an id come last.  Of rows that share
+    the id, the digest of the text decides, and of those that share both any one stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("absent"), F.col(id_col).alias("id"), F.md5(F.col(text_col).cast("binary")).alias("digest"))
+    keyed = docs.select(key.alias("row_key"), *[F.col(f"`{c}`") for c in docs.columns])
+    keep = near_duplicate_groups(keyed, "row_key", text_col, shingle_words, radius).select(F.col("component_id").alias("row_key")).distinct()
+    return keyed.join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")

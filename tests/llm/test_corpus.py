@@ -224,6 +224,13 @@ def test_page_text():
     assert [html_text.main_text(x, model) for x in (None, "", "<", "<!-- a", "<p")] == [""] * 5
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [" ".join(f"{w}{k}" for k in range(30)) for w in "abcd"]
+    rows = [(1, words[0]), (1, words[0]), (2, words[0]), (1, words[1]), (None, words[2]), (None, words[2]), (None, words[3]), (7, words[3])]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, words[0]), (1, words[1]), (None, words[2]), (7, words[3])], key=str)
+
+
 def test_language_stage_judges_rows_without_or_with_shared_ids(spark, data_root):
     import corpus_pipeline
 
