@@ -25,12 +25,12 @@ MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 LABEL = re.compile(r'data-label="([01])"')
 
 #: Elements whose content is never text of the page.
-HIDDEN = set("script style template noscript iframe object svg math head title textarea select canvas audio video".split())
+HIDDEN = set("script style template noscript iframe object svg math title textarea select canvas audio video".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: An open element of the value's set ends when one of the key begins.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that an implied end does not reach past.
 SCOPES = set("ul ol dl table html body article section div main".split())
 
@@ -88,6 +88,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not found[2]:
             continue
         tag = found[2].lower()
+        if tag == "head":  # its tags may be missing, and what it may hold is hidden or void anyway
+            continue
         if found[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:

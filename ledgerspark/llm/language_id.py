@@ -35,7 +35,7 @@ PRIOR = 5.0
 
 #: Letters lower-cased, every other ASCII character a space, further bytes as they are.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint8)
-UNSEEN_TEXT = re.compile(rb"(?is)<!--.*?(?:-->|$)|<(script|style|head)\b.*?(?:</\1\s*>|$)|<[^>]*>|&#?\w+;?")
+UNSEEN_TEXT = re.compile(rb"(?is)<!--.*?(?:-->|$)|<(script|style|title)\b.*?(?:</\1\s*>|$)|<[^>]*>|&#?\w+;?")
 
 
 def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -224,6 +224,15 @@ def test_page_text():
     assert [html_text.main_text(x, model) for x in (None, "", "<", "<!-- a", "<p")] == [""] * 5
 
 
+def test_pages_may_leave_out_the_end_of_their_head():
+    model = html_text.train(html_text.labelled_pages())
+    for begin in ("<body>", "", "</head>"):
+        page = f"<html><head><meta charset=utf-8><title>Title</title><style>p {{}}</style>{begin}<article><p>One two.<p>Three.</article>"
+        assert html_text.main_text(page, model) == "One two.\nThree."
+        seen = language_id.UNSEEN_TEXT.sub(b" ", page.encode())
+        assert seen.split() == [b"One", b"two.", b"Three."]
+
+
 def test_one_row_of_each_group_stays(spark):
     words = [" ".join(f"{w}{k}" for k in range(30)) for w in "abcd"]
     rows = [(1, words[0]), (1, words[0]), (2, words[0]), (1, words[1]), (None, words[2]), (None, words[2]), (None, words[3]), (7, words[3])]
