@@ -81,15 +81,16 @@ class TextModel:
 
 
 def train(labelled: DataFrame, sample: int = 4000, text_col: str = "text", label_col: str = "lang", id_col: str = "doc_id") -> TextModel:
-    """Count the trigrams of about ``sample`` labelled texts, or of all if there are fewer.
+    """Count the trigrams of about ``sample`` texts of each label, or of all if it has fewer.
 
-    A hash of the id decides on each row by itself, so no texts are moved to pick them.
-    What reaches the driver is at most one count per language and bucket.
+    A rare language is so learnt from as many texts in a large table as in a small one.
+    A hash of the id and text decides on each row by itself, so no texts are moved to pick
+    them.  What reaches the driver is at most one count per language and bucket.
     """
-    rows = labelled.where(F.col(label_col).isNotNull())
-    share = min(1.0, sample / max(1, rows.count()))
-    chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 31)) < int(share * (1 << 31))
-    picked = rows.where(chosen & F.col(text_col).isNotNull()).select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+    rows = labelled.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), F.col(id_col).alias("id")).where("label is not null and text is not null")
+    shares = rows.groupBy("label").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
+    chosen = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 31)) < F.col("share") * (1 << 31)
+    picked = rows.join(F.broadcast(shares), "label").where(chosen).select("label", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

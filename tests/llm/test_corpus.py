@@ -233,6 +233,15 @@ def test_pages_may_leave_out_the_end_of_their_head():
         assert seen.split() == [b"One", b"two.", b"Three."]
 
 
+def test_rare_languages_are_learnt_from_all_their_texts(spark):
+    rows = [(i, "common words", "aa") for i in range(3000)] + [(5000 + i, "rare", "bb") for i in range(20)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
+    assert model.languages == ["aa", "bb", "und"]
+    sizes = [len(language_id.trigrams([t])[0]) for t in (b"common words", b"rare")]
+    common, rare = model.counts.sum(axis=1) / sizes
+    assert rare == 20 and 50 < common < 150
+
+
 def test_one_row_of_each_group_stays(spark):
     words = [" ".join(f"{w}{k}" for k in range(30)) for w in "abcd"]
     rows = [(1, words[0]), (1, words[0]), (2, words[0]), (1, words[1]), (None, words[2]), (None, words[2]), (None, words[3]), (7, words[3])]
