@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
+    alignment,
+    byte_pairs,
     html_text,
     language_id,
     mixing,
     pieces,
+    ranked_search,
     repeated_bytes,
     sentence_spans,
     simhash,
@@ -23,6 +26,7 @@ from ledgerspark.llm import (
     url_rules,
     vector_duplicates,
 )
+from ledgerspark.session import fresh_dir
 
 #: Host, path and verdict of the crawl rules in force.
 CRAWL_RULES = [
@@ -38,9 +42,14 @@ def read(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{table}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """A vocabulary's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model() -> str:
-    """The 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """The vocabulary of 32,000 pieces."""
+    return vocabulary("piece_bpe_32k.model")
 
 
 def encode_corpus(spark: SparkSession, location: str) -> DataFrame:
@@ -120,3 +129,23 @@ def plan_source_mix(spark: SparkSession, location: str) -> DataFrame:
     """How many words the mix takes of every document."""
     plan = mixing.plan_mix(read(spark, location, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
     return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def rank_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read(spark, location, "documents"), read(spark, location, "benchmark"), 50)
+
+
+def align_vocabularies(spark: SparkSession, location: str) -> DataFrame:
+    """Which byte-level tokens and pieces stand for the same bytes in every document, and how common their links are."""
+    files, table = (vocabulary("byte_bpe_50k.json"), piece_model()), fresh_dir(spark, "alignment")
+    aligned = alignment.align_documents(read(spark, location, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links").write.parquet(table)
+    return alignment.weigh_links(spark.read.parquet(table), *files)
+
+
+def encode_words(spark: SparkSession, location: str) -> DataFrame:
+    """Ids of every document in a lower-cased word vocabulary, and what they decode to, as digests."""
+    found = byte_pairs.encode_documents(read(spark, location, "documents"), vocabulary("word_bpe_49k.json"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
