@@ -31,7 +31,7 @@ BETWEEN_WORDS = re.compile(r"(?<=[^ ▁]) (?=\S)")
 #: How byte-level vocabularies cut a text before they merge.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of memory for words whose tokens are known; beyond it they are aligned anew.
-REMEMBERED = 96 << 20
+REMEMBERED = 64 << 20
 #: Longer texts without a space between words are aligned by themselves and not remembered.
 LONG_WORD = 64
 

@@ -10,6 +10,7 @@ kept.  Both kinds of potential are learnt from labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from pathlib import Path
@@ -24,11 +25,17 @@ TAG = re.compile(r"<!--.*?(?:--!?>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)(
 MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LABEL = re.compile(r'data-label="([01])"')
 
-#: Elements whose content is never text of the page.
-HIDDEN = set("script style template noscript iframe object svg math title textarea select canvas audio video".split())
+#: Elements whose content is no markup and never text of the page.
+RAW = set("script style title textarea".split())
+#: Other elements whose content is not shown.
+HIDDEN = set("template noscript iframe object svg select canvas audio video annotation annotation-xml".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others begin and end a block.
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
+    "munder munderover semantics".split()
+) | HIDDEN
 #: An open element of the value's set ends when one of the key begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that an implied end does not reach past.
@@ -58,9 +65,16 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The page's block elements, parents first, and its runs of text in page order with their element."""
     nodes, runs = [Node("html", -1, "", None)], []
     stack: list[tuple[str, int]] = [("html", 0)]
-    links = at = 0
+    links = hidden = at = 0
+    opened, inside_hidden, last_end = Counter(), Counter(), {}
     buffer: list[str] = []
 
+    def closes(tag: str, at: int) -> bool:
+        """Whether the page has an end tag of this name from here on."""
+        if tag not in last_end:
+            last_end[tag] = max((m.start() for m in re.finditer(rf"</{re.escape(tag)}(?=[\s/>]|$)", html, re.I)), default=-1)
+        return last_end[tag] >= at
+
     def flush() -> None:
         text = " ".join(unescape("".join(buffer)).split())
         buffer.clear()
@@ -68,16 +82,19 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             runs.append((stack[-1][1], text))
 
     def close(depth: int) -> None:
-        nonlocal links
+        nonlocal links, hidden
         if any(tag not in INLINE for tag, _ in stack[depth:]):
             flush()
-        links -= sum(tag == "a" for tag, _ in stack[depth:])
+        gone = Counter(tag for tag, _ in stack[depth:])
+        links -= gone["a"]
+        hidden -= sum(n for tag, n in gone.items() if tag in HIDDEN)
+        opened.subtract(gone)
         del stack[depth:]
 
     while at < len(html):
         found = TAG.search(html, at)
         text = html[at : found.start() if found else len(html)]
-        if text:
+        if text and not hidden:
             buffer.append(text)
             node, size = nodes[stack[-1][1]], len(text.strip())
             node.size += size
@@ -91,30 +108,45 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag == "head":  # its tags may be missing, and what it may hold is hidden or void anyway
             continue
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                close(depth)
+            if hidden and inside_hidden[tag] > 0:
+                inside_hidden[tag] -= 1
+                continue
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             elif tag not in INLINE:
                 flush()
             continue
+        if tag in RAW:
+            buffer.append(" ")
+            if closes(tag, at):
+                at = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|$)[^>]*>?", re.I).search(html, at).end()
+            elif tag in ("script", "style"):
+                at = len(html)
+            continue
         if tag in HIDDEN:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
             buffer.append(" ")
+            if found[3].endswith("/") and tag == "svg" or not closes(tag, at):
+                continue  # hides nothing
+            if not hidden:
+                inside_hidden.clear()
+            hidden += 1
+        elif hidden:
+            inside_hidden[tag] += tag not in VOID
             continue
         if tag not in INLINE:
             flush()
-            ended = ENDS.get(tag, set())
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in ended or stack[i][0] == "p":
+            ended = ENDS.get(tag, set()) | {"p"}
+            for i in range(len(stack) - 1, 0, -1) if any(opened[x] > 0 for x in ended) else ():
+                if stack[i][0] in ended:
                     close(i)
                     break
                 if stack[i][0] in SCOPES:
                     break
         elif tag in ("br", "img"):
             buffer.append(" ")
-        if tag in VOID:
+        if tag in VOID or tag == "math" and found[3].endswith("/"):
             continue
+        opened[tag] += 1
         if tag in INLINE:
             links += tag == "a"
             stack.append((tag, stack[-1][1]))

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from ledgerspark.session import reliable_checkpoint
 
 BUCKETS = 1 << 16
+#: Bytes of text that are counted at a time.
+STEP = 1 << 20
 #: The answer for texts that fit none of the languages better than chance.
 UNKNOWN = "und"
 #: Neighbouring trigrams overlap and words recur, so a trigram counts as this part of an independent sign.
@@ -50,6 +52,24 @@ def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (code[held] * np.uint32(2654435761)) >> np.uint32(16), before[np.minimum(starts, len(held))]
 
 
+def in_steps(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Texts, or parts of long ones, with their places: about ``STEP`` bytes at a time.
+
+    Parts of a text overlap by two bytes, so that each of its trigrams is in exactly one.
+    """
+    owners, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, max(len(text) - 2, 1), STEP):
+            owners.append(i)
+            parts.append(text[at : at + STEP + 2])
+            size += len(parts[-1])
+            if size >= STEP:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
+
+
 def _texts(column: pa.Array, markup: bool) -> list[bytes]:
     raw = [b or b"" for b in column.cast(pa.binary()).to_pylist()]
     return [UNSEEN_TEXT.sub(b" ", b) for b in raw] if markup else raw
@@ -67,16 +87,11 @@ class TextModel:
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Weighted log-likelihood of each text in each language; all zero for a text without letters."""
         out = np.zeros((len(texts), len(self.languages)))
-        at = 0
-        while at < len(texts):
-            size, upto = 0, at
-            while upto < len(texts) and (upto == at or size + len(texts[upto]) < 1 << 20):
-                size, upto = size + len(texts[upto]), upto + 1
-            buckets, starts = trigrams(texts[at:upto])
+        for owners, parts in in_steps(texts):
+            buckets, starts = trigrams(parts)
             some = np.flatnonzero(np.diff(starts))
             if len(some):
-                out[at + some] = np.add.reduceat(self.table[buckets], starts[some], axis=0, dtype=np.float64)
-            at = upto
+                np.add.at(out, np.array(owners)[some], np.add.reduceat(self.table[buckets], starts[some], axis=0, dtype=np.float64))
         return out * WEIGHT
 
 
@@ -97,7 +112,9 @@ def train(labelled: DataFrame, sample: int = 4000, text_col: str = "text", label
             labels = batch.column(0).to_pylist()
             texts = _texts(batch.column(1), False)
             for label in sorted(set(labels)):
-                counts = np.bincount(trigrams([t for t, x in zip(texts, labels) if x == label])[0], minlength=BUCKETS)
+                counts = np.zeros(BUCKETS, np.int64)
+                for _, parts in in_steps([t for t, x in zip(texts, labels) if x == label]):
+                    counts += np.bincount(trigrams(parts)[0], minlength=BUCKETS)
                 seen = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([label] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], names=["label", "bucket", "n"]

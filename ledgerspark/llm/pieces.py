@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Segmented words a task remembers; beyond it the memory starts anew, which changes no result.
-REMEMBERED = 1_500_000
+#: Bytes of memory for segmented words, and how many pairs of pieces are remembered; beyond it they are found anew.
+REMEMBERED, REMEMBERED_PAIRS = 96 << 20, 500_000
 
 
 #: Words up to this length are segmented side by side, longer ones by themselves.
@@ -55,6 +55,7 @@ class PieceCoder:
         self._steps: dict[int, list[tuple[float, str, str]] | None] = {}
         self._fit: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
+        self._room = REMEMBERED
 
     def _flat(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tree as sorted arrays: node and letter, the node that follows, and its piece or -1."""
@@ -221,6 +222,7 @@ class PieceCoder:
         wide[wide < 0] = [i for x in spelt for i in x]
         data, places = wide.astype(np.int32).tobytes(), (4 * np.concatenate(([0], np.cumsum(width)))[[0, *cuts]]).tolist()
         self._words.update((word, data[lo:hi]) for word, lo, hi in zip(short, places, places[1:]))
+        self._room -= 190 * len(short) + len(letters) + len(data)
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; none for an empty one.
@@ -228,14 +230,19 @@ class PieceCoder:
         No piece holds a space after another character, so all paths meet before each
         space that follows a word: words are looked up whole, and each is segmented once.
         """
-        if len(self._words) > REMEMBERED:
-            self._words.clear()
+        if self._room < 0:
+            self._words, self._room = {}, REMEMBERED
+        if len(self._fit) > REMEMBERED_PAIRS:
             self._fit.clear()
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
         new = set().union(*split).difference(self._words)
         new.discard("")
         self._learn(list(new))
-        return [self._joined(words) for words in split]
+        found = [self._joined(words) for words in split]
+        for word in new:
+            if len(word) > SIDE_BY_SIDE:
+                del self._words[word]
+        return found
 
     def _joined(self, split: list[str]) -> np.ndarray:
         if "" not in split:
@@ -281,11 +288,10 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     spaces instead.  ``model`` is a file on the driver; its vocabulary travels to the executors.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast({"vocabulary": read_vocabulary(model)})
+    shared = spark.sparkContext.broadcast(read_vocabulary(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = shared.value  # stays with the Python worker, and with it the words that the coder has learnt
-        coder = held["coder"] = held.get("coder") or PieceCoder(*held["vocabulary"])
+        coder = PieceCoder(*shared.value)  # goes with the task, and with it the words that it has learnt
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

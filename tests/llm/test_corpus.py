@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -277,3 +278,31 @@ def test_scores_are_exact(filled, largest):
     rng = np.random.default_rng(3)
     queries, rows = (np.where(rng.random((n, 9)) < filled, rng.integers(-largest, largest, (n, 9)), 0) for n in (7, 300))
     assert (top_k.scores(queries, rows) == queries @ rows.T).all()
+
+
+def test_text_after_hidden_elements_stays():
+    model = html_text.train(html_text.labelled_pages())
+    read = lambda inside: html_text.main_text(f"<html><body><article><h1>Title</h1>{inside}<p>After it.</p></article></body></html>", model)
+    assert read('<svg class="icon"/>') == read("<svg><path/><title>x</title></svg>") == "Title\nAfter it."
+    assert read("<canvas>") == read("<p><canvas></p><canvas>old</canvas>") == read("<video/>") == "Title\nAfter it."
+    assert read("<object><object>a</object>b</object>") == read("<title>") == "Title\nAfter it."
+    assert read("<p>One <select><option>a<option>b</select> two <noscript><p>c</p></noscript>three.</p>") == "Title\nOne two three.\nAfter it."
+    assert read("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>") == "Title\nSo x=2 holds.\nAfter it."
+
+
+def test_broken_markup_takes_time_in_proportion():
+    model = html_text.train(html_text.labelled_pages())
+    for inside in ("</b></i>" * 10000, "<b>" * 9000 + "</i>" * 9000, "<svg>" * 20000, "<b>" * 9000 + "<div>" * 50 + "</q>" * 9000):
+        start = time.process_time()
+        assert "Text." in html_text.main_text(f"<article><p>Text.{inside}<p>Text.</article>", model)
+        assert time.process_time() - start < 3
+
+
+def test_long_texts_are_counted_in_parts(monkeypatch):
+    texts = [b"", b"ab", b"one two three " * 50, b"x", "déjà vu ".encode() * 30]
+    model = language_id.TextModel(["a", "b"], np.random.default_rng(1).integers(0, 9, (2, language_id.BUCKETS)))
+    whole = model.score(texts)
+    monkeypatch.setattr(language_id, "STEP", 60)
+    cuts = [len(t) // 60 for t in texts]
+    assert (np.abs(model.score(texts) - whole).max(axis=1) <= [20 * c for c in cuts]).all()
+    assert b"".join(p[: 60] for o, parts in language_id.in_steps(texts) for i, p in zip(o, parts) if i == 2)[:700] == texts[2]
