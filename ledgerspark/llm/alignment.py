@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.byte_pairs import byte_letters
+from ledgerspark.llm.workers import tidy
 
 #: A space where neither vocabulary has a token that goes on: between a word and the next.
 BETWEEN_WORDS = re.compile(r"(?<=[^ ▁]) (?=\S)")
@@ -196,6 +197,7 @@ def align_documents(docs: DataFrame, tokenizer: str, model: str, id_col: str = "
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), read_bytes(model)))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
         for batch in batches:
@@ -235,6 +237,7 @@ def weigh_links(aligned: DataFrame, tokenizer: str, model: str) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast((counts, counts == most[partner]))
     others = [c for c in aligned.columns if c != "links"]
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, best = shared.value
         for batch in batches:

@@ -26,6 +26,7 @@ from ledgerspark.llm import (
     url_rules,
     vector_duplicates,
 )
+from ledgerspark.llm.workers import small_batches
 from ledgerspark.session import fresh_dir
 
 #: Host, path and verdict of the crawl rules in force.
@@ -39,6 +40,7 @@ CRAWL_RULES = [
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{location}/{table}.parquet")
 
 

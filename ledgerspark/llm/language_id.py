@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.workers import tidy
 from ledgerspark.session import reliable_checkpoint
 
 BUCKETS = 1 << 16
@@ -107,6 +108,7 @@ def train(labelled: DataFrame, sample: int = 4000, text_col: str = "text", label
     chosen = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 31)) < F.col("share") * (1 << 31)
     picked = rows.join(F.broadcast(shares), "label").where(chosen).select("label", "text")
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column(0).to_pylist()
@@ -156,6 +158,7 @@ def identify(texts: DataFrame, model: TextModel, least: float = 0.5, markup: Col
     names, size = model.languages, len(model.languages)
     shared = texts.sparkSession.sparkContext.broadcast((names[:-1], model.counts))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model_ = TextModel(*shared.value)
         for batch in batches:

@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.workers import tidy
+
 SPACE = "▁"
 #: Bytes of memory for segmented words, and how many pairs of pieces are remembered; beyond it they are found anew.
-REMEMBERED, REMEMBERED_PAIRS = 96 << 20, 500_000
+REMEMBERED, REMEMBERED_PAIRS = 32 << 20, 300_000
 
 
 #: Words up to this length are segmented side by side, longer ones by themselves.
@@ -290,11 +292,12 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(read_vocabulary(model))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(*shared.value)  # goes with the task, and with it the words that it has learnt
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids = coder.encode_all(texts)
                 lossless = [coder.decode(i) == t for i, t in zip(ids, texts)]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from ledgerspark.llm.workers import tidy
 from ledgerspark.session import reliable_checkpoint
 
 #: Bytes to spaces where no term goes on, and capital letters to small ones.
@@ -141,6 +142,7 @@ def count_terms(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
     """Every document's number of terms ``n``, and which of the numbered ones it holds how often (``terms``, ``tf``)."""
     shared = docs.sparkSession.sparkContext.broadcast(numbers)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get, width = shared.value.get, len(shared.value) + 1
         for batch in batches:
@@ -183,6 +185,7 @@ def _search_block(docs: DataFrame, items: list[Row], item_type: DataType, first:
     ids = pa.array([item.id for item in items], to_arrow_type(item_type))
     shared = docs.sparkSession.sparkContext.broadcast(([(rank[x], weight[x]) for x in asked], ids, rank))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, item_ids, rank = shared.value
         tops = [np.zeros(k, np.int64) for _ in asked]  # the best scores so far, ascending

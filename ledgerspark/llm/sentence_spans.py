@@ -22,6 +22,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.workers import tidy
+
 #: A sentence ends after ".", "!" or "?" before white space, or at a line's end.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 #: Most words of a sentence or part.  Any 50 words that two texts share then hold a span of 20 words in both.
@@ -73,6 +75,7 @@ def spans(text: str, sentences_least: int, words_least: int) -> tuple[np.ndarray
 def hashed_spans(docs: DataFrame, sentences_least: int, words_least: int) -> DataFrame:
     """``id`` and ``hash`` of every different span of each document."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(spans(text.as_py() or "", sentences_least, words_least)[2]) for text in batch.column(1)]
@@ -120,9 +123,13 @@ def remove_repeated_passages(
     held = later.groupBy("id").agg(F.collect_set("hash").alias("held"))
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, held_: pd.Series) -> pd.Series:
+    @tidy
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         none = np.empty(0, np.int64)
-        return pd.Series([t if t is None else without_repeats(t, none if h is None else h, sentences_least, words_least) for t, h in zip(texts, held_)], dtype=object)
+        for texts, held_ in batches:
+            yield pd.Series(
+                [t if t is None else without_repeats(t, none if h is None else h, sentences_least, words_least) for t, h in zip(texts, held_)], dtype=object
+            )
 
     joined = docs.alias("d").join(held.alias("h"), F.col(f"d.{id_col}") == F.col("h.id"), "left")
     text = F.when(F.col(f"d.{id_col}").isNull(), F.col(f"d.{text_col}")).otherwise(cut(F.col(f"d.{text_col}"), F.col("h.held")))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.graph import connected_components, lowest_reached
+from ledgerspark.llm.workers import tidy
 from ledgerspark.session import reliable_checkpoint
 
 BITS = 64
@@ -54,6 +55,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def with_fingerprint(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
     """The id and the signed 64-bit ``code`` of every row."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
@@ -125,6 +127,7 @@ def near_links(codes: DataFrame, radius: int) -> DataFrame:
         .select("codes")
     )
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = batch.column(0)
