@@ -4,7 +4,8 @@ The fact is first written once, laid out by month, to a staging folder beside th
 target.  Each month, oldest first, then the rows without a date as a last unit, is
 then copied into its own folder of the target and recorded in the staging folder.
 A restart goes on from the staged rows without building the fact again: it skips
-recorded units and rewrites a partly written one whole.  When all units are copied
+recorded units and rewrites a partly written one whole.  When all units are copied, and
+months emptied that the fact no longer has,
 the rebuild is over, and the next one starts anew.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.incremental import NULL_MONTH
+from ledgerspark.operators.incremental import NULL_MONTH, empty_months, month_folders
 from ledgerspark.sources import staged
 from ledgerspark.sources.sinks import MONTH_COLUMN, write_by_month
 
@@ -46,5 +47,7 @@ def backfill_by_month(fact: DataFrame, target: str, date_col: str, stop_after: i
         rows.drop(MONTH_COLUMN).write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={unit}")
         staged.put(spark, f"{work}/_committed/{unit}")
         committed.append(unit)
+    # months that the fact no longer has
+    empty_months(spark, target, month_folders(spark, target) - set(units), fact.schema)
     staged.finish(spark, target, made_here=not resumed)
     return committed

@@ -1,11 +1,10 @@
 """Period-to-date running totals of net revenue.
 
 Daily sums are computed first (one partial aggregate over the invoices), so
-the window only ever sees one row per group and day.  Each (group, period) is
-filled out with every calendar day from its first invoice day through the
-period's last day (within the time spine), and the running total is a window
+the window only ever sees one row per group and day.  The running total is a window
 partitioned by group and period: a partition holds at most 366 rows whatever
-the data size.
+the data size.  Each total is then repeated for the days up to the next one, the last
+through the period's end (within the time spine).
 """
 
 from __future__ import annotations
@@ -49,29 +48,13 @@ def period_to_date(
         .groupBy(*keys, d.alias("ds"))
         .agg(F.sum(amount).alias("_amount"))
     )
-    starts = (
-        daily.groupBy(*keys, F.trunc("ds", period).alias("_period"))
-        .agg(F.min("ds").alias("_first"))
-    )
-    last_day = F.least(F.date_sub(_PERIOD_END[period](F.col("_period")), 1), F.date_sub(F.lit(cfg.spine_end), 1))
-    days = starts.select(
-        *keys,
-        "_period",
-        F.explode(F.sequence(F.col("_first"), last_day.cast("date"))).alias("ds"),
-    )
-    if keys:
-        a = daily.alias("a")
-        dd = days.alias("d")
-        cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys] + [F.col("d.ds") == F.col("a.ds")]
-        filled = dd.join(a, cond, "left").select(*[F.col(f"d.{k}").alias(k) for k in keys], F.col("d._period").alias("_period"), F.col("d.ds").alias("ds"), F.col("a._amount").alias("_amount"))
-    else:
-        filled = days.join(daily, "ds", "left")
-    w = Window.partitionBy(*keys, "_period").orderBy("ds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
-        *keys,
-        F.col("ds").alias("metric_time__day"),
-        F.sum(F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(38,10)"))).over(w).cast("decimal(38,10)").alias(name),
-    )
+    order = Window.partitionBy(*keys, "_period").orderBy("ds")
+    to_date = F.sum(F.coalesce("_amount", F.lit(0).cast("decimal(38,10)"))).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after_period = F.least(_PERIOD_END[period](F.col("_period")), F.lit(cfg.spine_end))
+    until = F.date_sub(F.coalesce(F.lead("ds").over(order), after_period), 1)
+    totals = daily.withColumn("_period", F.trunc("ds", period)).select(*keys, "ds", until.alias("_until"), to_date.cast("decimal(38,10)").alias(name))
+    # each total holds until the day before the next one
+    return totals.select(*keys, F.explode(F.sequence("ds", "_until")).alias("metric_time__day"), name)
 
 
 def at_grain(daily: DataFrame, name: str, grain: str, by: Sequence[str] = (), how: str = "first") -> DataFrame:

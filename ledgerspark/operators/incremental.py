@@ -20,6 +20,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.session import reliable_checkpoint
 from ledgerspark.sources import staged
@@ -132,6 +133,17 @@ def _with_months(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def month_folders(spark: SparkSession, folder: str) -> set[str]:
+    """The months that a folder holds, by the names of their folders."""
+    return {n.split("=", 1)[1] for n in staged.names(spark, folder) if n.startswith(f"{MONTH_COLUMN}=")}
+
+
+def empty_months(spark: SparkSession, target: str, folders: set[str], schema: StructType) -> None:
+    """Replace months by an empty file each."""
+    for folder in sorted(folders):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={folder}")
+
+
 def _copy_months(spark: SparkSession, target: str, months: Sequence[str | None]) -> None:
     """Copy the staged months over those of ``target``.
 
@@ -139,15 +151,11 @@ def _copy_months(spark: SparkSession, target: str, months: Sequence[str | None])
     does not leave its old row behind.
     """
     source = staged.staging_folder(target)
-    present = {n.split("=", 1)[1] for n in staged.names(spark, source) if n.startswith(f"{MONTH_COLUMN}=")}
+    present = month_folders(spark, source)
     rows = _with_months(spark, source)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
-    empty = spark.createDataFrame([], rows.drop(MONTH_COLUMN).schema)
-    stored = set(staged.names(spark, target))
-    for folder in {NULL_MONTH if m is None else m for m in months}:
-        if folder in present and f"{MONTH_COLUMN}={folder}" in stored:
-            continue
-        empty.write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={folder}")
+    written = present & month_folders(spark, target)
+    empty_months(spark, target, {NULL_MONTH if m is None else m for m in months} - written, rows.drop(MONTH_COLUMN).schema)
 
 
 def write_months(rows: DataFrame, target: str, months: Sequence[str | None], date_col: str) -> None:
@@ -201,6 +209,18 @@ def upsert_into_months(
     write_months(untouched.unionByName(batch, allowMissingColumns=True), target, months, date_col)
 
 
+def replace_fact(rows: DataFrame, target: str, date_col: str) -> None:
+    """Store ``rows`` as the whole fact at ``target``, by way of the staging folder if there is one already.
+
+    A stop while writing leaves the old fact readable.
+    """
+    spark = rows.sparkSession
+    if read_store(spark, target) is None:
+        write_by_month(rows, target, date_col)
+        return
+    write_months(rows, target, [None if m == NULL_MONTH else m for m in month_folders(spark, target)], date_col)
+
+
 def _in_months(months: Sequence[str | None]) -> Column:
     """A filter on the month column that skips all other folders."""
     inside = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])

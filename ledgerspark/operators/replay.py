@@ -16,8 +16,10 @@ and the final stored fact is then derived with joins and aggregations:
 * Keys whose rows all share one date ("simple" keys, almost all of them)
   contribute the running maximum of their dates: one number per day.
 * Keys whose deliveries carry different dates (redated corrections) only
-  matter when one of their dates exceeds that running maximum; those few
-  deliveries are the only rows the driver sees, behind a size check.
+  matter when one of their dates exceeds that running maximum.  A delivery's date p counts
+  on a day if the cutoff admits p but not the highest date h that the key got later, so
+  Spark reduces them to the pairs of h and p that can matter on each day
+  (:func:`redated_choices`).  Their number depends on days and dates, not on keys.
 * A key's final row comes from the last load whose cutoff admits one of its
   rows; that load is found per row with a lookup on the row's date.
 """
@@ -29,7 +31,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -53,35 +55,56 @@ class ReplayPlan:
     first_day: dt.date | None
 
 
-def _fold(days, sp_run, sequences, first_max, lookback):
+def _fold(days, sp_run, choices, first_max, lookback):
     """Latest stored date after each load, and each load's cutoff.
 
-    ``sequences`` holds the different courses that redated keys take: extraction day and
-    business date of each delivery in turn.
+    ``choices`` gives for a day the pairs ``(h, p)`` of :func:`redated_choices`.
     """
     cutoffs = [None]
     m = first_max
     for k in range(1, len(days)):
-        day = days[k]
         if m is None:
             cutoffs.append(None)
             continue
         c = m - dt.timedelta(days=lookback)
         cutoffs.append(c)
-        best = sp_run[k] if sp_run[k] is not None and sp_run[k] >= c else None
-        for versions in sequences:
-            chosen = None
-            for ext_day, p in versions:
-                if ext_day > day:
-                    break
-                if p is not None and p >= c:
-                    chosen = p
-            if chosen is not None and (best is None or chosen > best):
-                best = chosen
-        m = best
+        dates = [p for h, p in choices.get(days[k], ()) if p >= c and (h is None or h < c)]
+        if sp_run[k] is not None and sp_run[k] >= c:
+            dates.append(sp_run[k])
+        m = max(dates, default=None)
     return cutoffs
 
 
+def redated_choices(deliveries: DataFrame, days: DataFrame) -> DataFrame:
+    """On which days, and for which cutoffs, a redated key can hold the latest stored date.
+
+    ``deliveries`` holds the rows of redated keys (``_id``, ``_p``, ``_ext``, ``_ext_day``), ``days`` each
+    load's day ``_day`` with ``_sp``, the latest date of other keys by then.  Returns ``_day``, ``_h`` and ``_p``: with a cutoff
+    after ``_h`` (always, if null) and not after ``_p``, some key's latest admitted delivery is dated ``_p``, and none
+    later.  Of pairs that allow less for an earlier date only the better is kept, so a day has at
+    most one row for each business date.
+    """
+    known = F.broadcast(days.select(F.col("_day").alias("_ext_day"), "_sp"))
+    course = F.sort_array(F.collect_set(F.struct("_ext", "_p", "_ext_day")))
+    held = deliveries.join(known, "_ext_day").groupBy("_id").agg(course.alias("_course"), F.max("_p").alias("_pmax"), F.min("_sp").alias("_sp"))
+    held = held.where(F.col("_sp").isNull() | (F.col("_pmax") > F.col("_sp")))
+    # each dated delivery, followed by the later ones of its key
+    each = held.select("_id", "_course", F.posexplode("_course").alias("_i", "_own")).where("_own._p is not null")
+    later = F.slice("_course", F.col("_i") + 2, F.size("_course"))
+    itself = F.array(F.struct(F.col("_own._ext_day").alias("day"), F.lit(None).cast("date").alias("p")))
+    steps = F.concat(itself, F.transform(later, lambda d: F.struct(d["_ext_day"].alias("day"), d["_p"].alias("p"))))
+    each = each.select("_id", "_i", F.col("_own._p").alias("_p"), F.posexplode(steps).alias("_j", "_step"))
+    order = Window.partitionBy("_id", "_i").orderBy("_j")
+    spans = each.select(
+        "_p", F.col("_step.day").alias("_from"), F.lead("_step.day").over(order).alias("_to"), F.max("_step.p").over(order).alias("_h")
+    )
+    spans = spans.where("(_h is null or _h < _p) and (_to is null or _to > _from)").groupBy("_from", "_to", "_h").agg(F.max("_p").alias("_p"))
+    on = (F.col("_day") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("_day") < F.col("_to"))) & (F.col("_sp").isNull() | (F.col("_p") > F.col("_sp")))
+    best = spans.join(F.broadcast(days), on).groupBy("_day", "_h").agg(F.max("_p").alias("_p"))
+    before = Window.partitionBy("_day").orderBy(F.asc_nulls_first("_h")).rowsBetween(Window.unboundedPreceding, -1)
+    return best.withColumn("_better", F.max("_p").over(before)).where("_better is null or _better < _p").select("_day", "_h", "_p")
+
+
 def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col: str = "extracted_at") -> ReplayPlan:
     """Work out every load's cutoff from the source rows (``key``, ``date_col``, ``ts_col``)."""
     spark = rows.sparkSession
@@ -124,24 +147,11 @@ def plan_replay(rows: DataFrame, key: str, date_col: str, lookback: int, ts_col:
             if v is not None and (cur is None or v > cur):
                 cur = v
             sp_run.append(cur)
-        sp_df = _small_frame(spark, {"_fs": (pa.date32(), days), "_sp": (pa.date32(), sp_run)})
-        relevant = (
-            ids.where(~simple)
-            .join(F.broadcast(sp_df), "_fs", "left")
-            .where(F.col("_sp").isNull() | (F.col("_pmax") > F.col("_sp")))
-            .select("_id")
-        )
-        # keys that were redated in the same way on the same days count once, so what is
-        # folded here is bounded by the calendar, not by the number of keys
-        course = F.sort_array(F.collect_set(F.struct("_ext", "_p", "_ext_day")))
-        courses = (
-            base.join(relevant, "_id", "left_semi")
-            .groupBy("_id")
-            .agg(F.transform(course, lambda d: F.struct(d["_ext_day"], d["_p"])).alias("_course"))
-            .select("_course")
-            .distinct()
-        )
-        cutoffs = _fold(days, sp_run, [[tuple(d) for d in r["_course"]] for r in courses.collect()], first_max, lookback)
+        sp_df = _small_frame(spark, {"_day": (pa.date32(), days), "_sp": (pa.date32(), sp_run)})
+        choices: dict[dt.date, list] = {}
+        for row in redated_choices(base.join(ids.where(~simple).select("_id"), "_id", "left_semi"), sp_df).collect():
+            choices.setdefault(row["_day"], []).append((row["_h"], row["_p"]))
+        cutoffs = _fold(days, sp_run, choices, first_max, lookback)
     finally:
         base.unpersist()
         if ids is not None:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.config import DEFAULT_AS_OF, default_config
-from ledgerspark.operators import closing, intercompany, quality, revenue
+from ledgerspark.operators import closing, exports, intercompany, quality, revenue
 from ledgerspark.plans.jobs import store_facts
 from ledgerspark.plans.model import FinanceModel
 from ledgerspark.session import fresh_dir
 from ledgerspark.sources.sinks import write_table
+from ledgerspark.sources.staged import names
 
 
 def reconcile_revenue(spark: SparkSession, location: str) -> DataFrame:
@@ -90,3 +91,20 @@ def run_data_tests(spark: SparkSession, location: str, root: str | None = None,
     outcome("build_invoice_fact", "net_amount_usd", "revenue_positive", quality.check_revenue_positive(facts["invoices"]))
     results = reduce(DataFrame.unionByName, outcomes).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     return write_table(results.withColumn("run_date", F.lit(as_of)), f"{root}/data_tests").drop("run_date")
+
+
+def refresh_exports(spark: SparkSession, location: str, since: dt.datetime = dt.datetime(2025, 12, 1), root: str | None = None) -> DataFrame:
+    """Bring the stored reports up to date after a load, and list the periods that it changed.
+
+    The load is every ledger and invoice row extracted at or after ``since``.  Exports stored under ``root`` are those of the
+    time before it; if there are none yet, they are written first.  Returns the export, the period, and how many of its rows went and came.
+    """
+    m = FinanceModel(spark, location)
+    facts = exports.store_facts_by_month({"journal": m.journal_rows, "invoices": m.invoice_rows}, fresh_dir(spark, "export-facts"))
+    loaded = F.col("extracted_at") >= F.lit(since.isoformat(" ")).cast(facts["journal"].schema["extracted_at"].dataType)
+    root = root or fresh_dir(spark, "reporting_exports")
+    if not names(spark, root):
+        before = {name: rows.where(F.coalesce(~loaded, F.lit(True))) for name, rows in facts.items()}
+        exports.store_exports(before | {"budget": m.budget}, root)
+    changes = exports.renew_exports(facts, root, F.coalesce(loaded, F.lit(False)))
+    return spark.createDataFrame(changes, "export_name string, period date, removed_rows bigint, added_rows bigint")

@@ -19,12 +19,13 @@ from ledgerspark.operators import cumulative, history, quality, reports
 from ledgerspark.operators.calendar import label_fiscal_periods as _label_dates
 from ledgerspark.operators.facts import INVOICE_COLUMNS, JOURNAL_COLUMNS, journal_entry_id
 from ledgerspark.operators.fx import convert_currency
+from ledgerspark.operators.incremental import refresh_fact, replace_fact
 from ledgerspark.operators.metrics import query_metrics
 from ledgerspark.operators.replay import plan_replay, replay_final, replay_load_history, replay_missed
 from ledgerspark.plans.model import FinanceModel
 from ledgerspark.session import fresh_dir, steady_dir
 from ledgerspark.sources.raw import load_seed, read_source
-from ledgerspark.sources.sinks import export_report, read_by_month, write_by_month, write_table
+from ledgerspark.sources.sinks import export_report, read_by_month, write_table
 from ledgerspark.sources.staged import read_whole
 
 
@@ -122,7 +123,7 @@ def load_account_category_seed(spark: SparkSession, location: str, target: str |
 
 
 def _store_fact(df: DataFrame, target: str, date_col: str, columns: list[str]) -> DataFrame:
-    write_by_month(df, target, date_col)
+    replace_fact(df, target, date_col)
     return read_by_month(df.sparkSession, target, columns)
 
 
@@ -194,7 +195,7 @@ def _journal_replay(m: FinanceModel):
 
 def _store_refreshed(fact: DataFrame, target: str, date_col: str, tests) -> DataFrame:
     """Store a replayed fact by month with its test results beside it, and return it read back."""
-    write_by_month(fact, target, date_col)
+    replace_fact(fact, target, date_col)
     stored = read_by_month(fact.sparkSession, target, fact.columns)
     write_table(tests(stored), f"{target}_tests")
     return stored
@@ -645,8 +646,8 @@ def store_facts(m: FinanceModel, root: str) -> dict[str, DataFrame]:
     Reports that share the facts then read stored, column-pruned parquet
     instead of rebuilding the joins from the raw extracts each time.
     """
-    write_by_month(m.journal, f"{root}/fct_journal_entries", "posting_date")
-    write_by_month(m.invoices, f"{root}/fct_invoices", "invoice_date")
+    replace_fact(m.journal, f"{root}/fct_journal_entries", "posting_date")
+    replace_fact(m.invoices, f"{root}/fct_invoices", "invoice_date")
     return {
         "journal": read_by_month(m.spark, f"{root}/fct_journal_entries", JOURNAL_COLUMNS),
         "invoices": read_by_month(m.spark, f"{root}/fct_invoices", INVOICE_COLUMNS),
@@ -680,7 +681,6 @@ def nightly_build(spark: SparkSession, location: str, root: str | None = None, a
     sets the calendar's period flags and what counts as a future posting.  Returns
     one row per step with the row count of what it stored.
     """
-    from ledgerspark.operators.incremental import refresh_fact
     m = _model(spark, location, default_config().with_as_of(as_of or dt.date.today()))
     root = (root or fresh_dir(spark, "finance")).rstrip("/")
     steps = []

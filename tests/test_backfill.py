@@ -30,3 +30,14 @@ def test_finished_rebuild_can_be_run_again(spark, scratch):
     backfill_by_month(fact, target, "d")
     backfill_by_month(fact.withColumn("amount", fact.amount + 1), target, "d")
     assert sorted(r.amount for r in read_by_month(spark, target, ["amount"]).collect()) == [11, 21]
+
+
+def test_rebuild_leaves_no_month_behind(spark, scratch):
+    """A line moved to another month is stored once, also where it was its month's only one."""
+    import datetime as dt
+
+    rows = lambda *dates: spark.createDataFrame(list(enumerate(dates)), "id int, d date")
+    target = f"{scratch}/moved"
+    backfill_by_month(rows(dt.date(2024, 1, 5), dt.date(2024, 2, 5), None), target, "d")
+    backfill_by_month(rows(dt.date(2024, 2, 7), dt.date(2024, 2, 5), dt.date(2024, 2, 8)), target, "d")
+    assert sorted(r.id for r in read_by_month(spark, target, ["id"]).collect()) == [0, 1, 2]

@@ -49,3 +49,9 @@ def test_lookups_beyond_the_bound_use_shuffle_joins(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert got == expected
+
+
+def test_revenue_to_date_reads_invoices_once(spark, data_root):
+    for job in (jobs.revenue_ytd, jobs.revenue_ytd_by_entity):
+        plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+        assert sum("FileScan" in line and "raw_invoices" in line for line in plan.splitlines()) == 1

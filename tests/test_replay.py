@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.facts import journal_entry_id
 from ledgerspark.operators.incremental import refresh_fact
-from ledgerspark.operators.replay import plan_replay, replay_final, replay_load_history, replay_missed
+from ledgerspark.operators.replay import plan_replay, redated_choices, replay_final, replay_load_history, replay_missed
 from ledgerspark.plans.model import FinanceModel
 
 D = dt.date
@@ -151,6 +153,28 @@ def test_keys_redated_alike_are_folded_once(spark):
     _compare(spark, rows)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_many_differently_redated_keys(spark, seed):
+    rng = random.Random(seed)
+    rows = []
+    for key in range(60):
+        for _ in range(rng.choice([1, 1, 2, 3, 5])):
+            day = rng.randint(2, 14)
+            date = rng.choice([None, D(2024, 1, max(1, day - rng.randint(0, 6))), D(2024, rng.randint(1, 3), rng.randint(1, 28))])
+            rows.append((f"k{key}", date, T(2024, 1, day, rng.randint(1, 20)), len(rows)))
+    _compare(spark, rows, lookback=rng.randint(0, 4))
+
+
+def test_what_is_folded_does_not_grow_with_the_keys(spark):
+    start = D(2024, 1, 1)
+    days = spark.createDataFrame([(start + dt.timedelta(days=i), None) for i in range(8)], "_day date, _sp date")
+    day = lambda n, *salt: F.date_add(F.lit(start), F.pmod(F.xxhash64("_id", *map(F.lit, salt)), F.lit(n)).cast("int"))
+    held = spark.range(4000).select(F.col("id").alias("_id"), F.explode(F.sequence(F.lit(1), F.lit(5))).alias("n"))
+    held = held.select("_id", day(20).alias("same"), F.date_add(day(20), F.pmod(F.xxhash64("n", "_id"), F.lit(15)).cast("int")).alias("_p"), F.date_add(F.lit(start), F.col("n") + 1).alias("_ext_day"))
+    found = redated_choices(held.withColumn("_ext", F.col("_ext_day").cast("timestamp")), days)
+    assert found.count() <= 8 * 35 and found.groupBy("_day", "_h").count().where("count > 1").count() == 0
+
+
 def test_real_invoice_history(spark, data_root):
     m = FinanceModel(spark, os.path.join(data_root, "sf0.001"))
     keys = m.stg_invoices.select(

@@ -91,3 +91,20 @@ def test_failed_query_leaves_the_table(spark, scratch):
     with pytest.raises(Exception):
         write_table(spark.range(3).select(F.raise_error(F.lit("made-up failure")).alias("id")), target)
     assert spark.read.parquet(target).count() == 3
+
+
+def test_fact_survives_a_failed_replacement(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from ledgerspark.operators import incremental
+
+    target = f"{scratch}/fact"
+    rows = lambda *dates: spark.createDataFrame(list(enumerate(dates)), "id int, d date")
+    count = lambda: spark.read.option("mergeSchema", "true").parquet(target).count()
+    incremental.replace_fact(rows(dt.date(2024, 1, 5), dt.date(2024, 2, 5)), target, "d")
+    with pytest.raises(Exception):
+        broken = spark.range(3).select("id", F.when(F.col("id") > 1, F.raise_error(F.lit("made-up failure")).cast("date")).alias("d"))
+        incremental.replace_fact(broken, target, "d")
+    assert count() == 2
+    incremental.replace_fact(rows(dt.date(2024, 2, 5), dt.date(2024, 2, 6), None), target, "d")
+    assert count() == 3
