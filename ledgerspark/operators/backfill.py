@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import key_months
 from ledgerspark.operators.incremental import NULL_MONTH, empty_months, month_folders
 from ledgerspark.sources import staged
 from ledgerspark.sources.sinks import MONTH_COLUMN, write_by_month
@@ -33,6 +34,7 @@ def backfill_by_month(fact: DataFrame, target: str, date_col: str, stop_after: i
     resumed = staged.pending(spark, target) is not None
     if not resumed:
         write_by_month(fact, work, date_col)
+        key_months.add(spark.read.parquet(work), target)
         staged.mark_ready(spark, target, {})
     folders = [n.split("=", 1)[1] for n in staged.names(spark, work) if n.startswith(f"{MONTH_COLUMN}=")]
     units = sorted(folders, key=lambda unit: (unit == NULL_MONTH, unit))

@@ -10,7 +10,8 @@ folder per business month; a load rewrites exactly the months it touches
 The store is plain parquet with a single writer.  Touched months are first
 written in full to a staging folder, then copied over their months.  A load that
 stops part-way is finished by the next one before it looks at the stored dates, so no
-row is lost; see :mod:`ledgerspark.sources.staged`.
+row is lost; see :mod:`ledgerspark.sources.staged`.  Which months hold a batch's keys is
+looked up in a narrow table, see :mod:`ledgerspark.operators.key_months`.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerspark.operators import key_months
+from ledgerspark.operators.key_months import NULL_MONTH
+from ledgerspark.operators.quality import check_unique
 from ledgerspark.session import reliable_checkpoint
 from ledgerspark.sources import staged
 from ledgerspark.sources.sinks import MONTH_COLUMN, month_label, write_by_month
 
-#: Folder value of rows without a date.
-NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
-
 
 def latest_stored_date(target: DataFrame, date_col: str):
     """Latest ``date_col`` of a stored fact.
@@ -158,8 +159,11 @@ def _copy_months(spark: SparkSession, target: str, months: Sequence[str | None])
     empty_months(spark, target, {NULL_MONTH if m is None else m for m in months} - written, rows.drop(MONTH_COLUMN).schema)
 
 
-def write_months(rows: DataFrame, target: str, months: Sequence[str | None], date_col: str) -> None:
-    """Replace the given month folders of ``target`` with ``rows``, which may read from them."""
+def write_months(rows: DataFrame, target: str, months: Sequence[str | None], date_col: str, all_new: bool = False) -> None:
+    """Replace the given month folders of ``target`` with ``rows``, which may read from them.
+
+    ``all_new`` tells that the table of keys and months does not know the rows yet.
+    """
     spark = rows.sparkSession
     source = staged.staging_folder(target)
     plain = rows.drop(MONTH_COLUMN)
@@ -167,6 +171,8 @@ def write_months(rows: DataFrame, target: str, months: Sequence[str | None], dat
     if not any(n.startswith(f"{MONTH_COLUMN}=") for n in staged.names(spark, source)):
         empty = spark.createDataFrame([], plain.schema)
         empty.write.mode("overwrite").parquet(f"{source}/{MONTH_COLUMN}={NULL_MONTH}")
+    if all_new:
+        key_months.add(_with_months(spark, source), target)
     staged.mark_ready(spark, target, {"months": list(months)})
     _copy_months(spark, target, months)
     staged.finish(spark, target, made_here=True)
@@ -180,8 +186,8 @@ def upsert_into_months(
     date_col: str,
     schema_mode: str | None = None,
     prefer: str | None = None,
-) -> None:
-    """Upsert ``batch`` (one row per key) into the month-laid-out fact at ``target``.
+) -> list[str | None]:
+    """Upsert ``batch`` (one row per key) into the month-laid-out fact at ``target``; return the months rewritten.
 
     With ``prefer`` set to an ordering column (such as ``extracted_at``), a
     stored row is replaced only by a batch row that is not older, which makes
@@ -191,22 +197,38 @@ def upsert_into_months(
     batch = batch.withColumn(MONTH_COLUMN, month_label(date_col))
     if stored is None:
         write_months(batch, target, [None], date_col)
-        return
+        return [None if m == NULL_MONTH else m for m in sorted(month_folders(spark, target))]
     batch = evolve_schema(stored.columns, batch, schema_mode)
     # the batch is read several times below: compute it once into the shared folder
     batch = reliable_checkpoint(batch)
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    # keys and months only: which months hold rows to replace
-    hit = [r[0] for r in stored.select(key, MONTH_COLUMN).join(batch_keys, key, "left_semi").select(MONTH_COLUMN).distinct().collect()]
+    # months that may hold rows to replace, then those that do
+    named = key_months.months_named(key_months.holding(stored, target, batch_keys, key))
+    held = stored.where(_in_months(named)).select(key, MONTH_COLUMN).join(batch_keys, key, "left_semi")
+    hit = [r[0] for r in held.select(MONTH_COLUMN).distinct().collect()]
     if prefer is not None:
         replaced = stored.where(_in_months(hit)).join(batch_keys, key, "left_semi")
         both = replaced.unionByName(batch, allowMissingColumns=True)
         batch = reliable_checkpoint(latest_per_key(both, key, prefer).select(*batch.columns))
     months = sorted({*hit, *(r[0] for r in batch.select(MONTH_COLUMN).distinct().collect())}, key=str)
     if not months:
-        return
+        return []
+    key_months.add(batch, target)
     untouched = stored.where(_in_months(months)).join(batch_keys, key, "left_anti")
     write_months(untouched.unionByName(batch, allowMissingColumns=True), target, months, date_col)
+    return months
+
+
+def repeated_keys(spark: SparkSession, target: str, key: str, months: Sequence[str | None]) -> DataFrame:
+    """Keys of the given months that the fact at ``target`` holds more than once, there or in any month.
+
+    Meant for the months a load rewrote: reads them and the few others that may hold one of their keys.
+    """
+    stored = read_store(spark, target)
+    keys = stored.where(_in_months(months)).select(key).where(F.col(key).isNotNull()).distinct()
+    elsewhere = key_months.holding(stored, target, keys, key).where(~F.col("held_in").isin([m or NULL_MONTH for m in months]))
+    nearby = stored.where(_in_months([*months, *key_months.months_named(elsewhere)]))
+    return check_unique(nearby.join(keys, key, "left_semi"), key)
 
 
 def replace_fact(rows: DataFrame, target: str, date_col: str) -> None:
@@ -218,7 +240,8 @@ def replace_fact(rows: DataFrame, target: str, date_col: str) -> None:
     if read_store(spark, target) is None:
         write_by_month(rows, target, date_col)
         return
-    write_months(rows, target, [None if m == NULL_MONTH else m for m in month_folders(spark, target)], date_col)
+    months = [None if m == NULL_MONTH else m for m in month_folders(spark, target)]
+    write_months(rows, target, months, date_col, all_new=True)
 
 
 def _in_months(months: Sequence[str | None]) -> Column:

@@ -99,3 +99,68 @@ def test_empty_first_load(spark, scratch):
     assert refresh_fact(spark, f"{scratch}/fact", empty, "id", "d").count() == 0
     later = spark.createDataFrame([("a", dt.date(2024, 1, 1), dt.datetime(2024, 1, 2))], empty.schema)
     assert refresh_fact(spark, f"{scratch}/fact", later, "id", "d").count() == 0  # an empty store admits nothing
+
+
+def _stored_lines(spark, target):
+    """A made-up fact of twelve months with 40 lines each."""
+    rows = spark.range(480).selectExpr(
+        "concat('k', id) as id", "add_months(date'2024-01-10', cast(id % 12 as int)) as p", "cast(id as int) as amount",
+        "timestamp_ntz'2025-01-01 00:00:00' as extracted_at",
+    )
+    refresh_fact(spark, target, rows, "id", "p")
+    return rows
+
+
+def test_small_batch_reads_few_buckets_and_its_own_months(spark, scratch):
+    from ledgerspark.operators import key_months
+    from ledgerspark.operators.incremental import upsert_into_months
+
+    target = f"{scratch}/fact"
+    rows = _stored_lines(spark, target)
+    batch = rows.where("id = 'k25'").withColumn("amount", F.lit(-1))  # k25 is a line of February
+    assert upsert_into_months(spark, target, batch, "id", "p") == ["2024-02"]
+    found = key_months.holding(read_store(spark, target), target, batch.select("id"), "id")
+    assert [tuple(r) for r in found.collect()] == [("k25", "2024-02")]
+    scan = next(line for line in found._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line)
+    assert "bucket" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    pairs = spark.read.parquet(f"{target}/_keys/1")
+    assert pairs.count() == 480 and pairs.select("bucket").distinct().count() == 16
+
+
+def test_keys_are_found_after_moves_stops_and_rebuilds(spark, scratch, monkeypatch):
+    from ledgerspark.operators import incremental, key_months
+    from ledgerspark.operators.backfill import backfill_by_month
+
+    target = f"{scratch}/fact"
+    rows = _stored_lines(spark, target)
+
+    def load(key, day):
+        batch = spark.createDataFrame([(key, day, 7, T(2025, 1, 2))], SCHEMA)
+        incremental.upsert_into_months(spark, target, batch, "id", "p")
+        stored = read_store(spark, target)
+        assert [(r.p, r.amount) for r in stored.where(F.col("id") == key).collect()] == [(day, 7)]
+        return stored.count()
+
+    assert load("k1", D(2024, 9, 1)) == load("k1", None) == load("k1", D(2023, 1, 1)) == 480
+    # a full build dates every line a year later, a backfill two years later
+    incremental.replace_fact(rows.withColumn("p", F.add_months("p", 12)), target, "p")
+    assert load("k2", D(2024, 9, 1)) == 480
+    backfill_by_month(rows.withColumn("p", F.add_months("p", 24)), target, "p")
+    assert load("k3", D(2024, 9, 1)) == 480
+    monkeypatch.setattr(key_months, "LOADS_PER_BUILD", 2)
+    assert load("k4", D(2024, 9, 1)) == 480
+    assert spark.read.parquet(f"{target}/_keys/2").where("load = 0").count() == 480
+
+
+def test_repeated_key_across_months_is_found_from_the_touched_one(spark, scratch):
+    from ledgerspark.operators.incremental import repeated_keys, upsert_into_months
+
+    target = f"{scratch}/fact"
+    rows = _stored_lines(spark, target)
+    again = rows.where("id = 'k0'").withColumn("p", F.lit(D(2024, 6, 1)))
+    refresh_fact(spark, f"{scratch}/twice", rows.unionByName(again), "id", "p")  # a first load stores every row
+    assert repeated_keys(spark, target, "id", ["2024-01", "2024-06"]).count() == 0
+    assert [tuple(r) for r in repeated_keys(spark, f"{scratch}/twice", "id", ["2024-06"]).collect()] == [("k0", 2)]
+    assert repeated_keys(spark, f"{scratch}/twice", "id", ["2024-02", None]).count() == 0
+    months = upsert_into_months(spark, f"{scratch}/twice", again, "id", "p")
+    assert months == ["2024-01", "2024-06"] and repeated_keys(spark, f"{scratch}/twice", "id", months).count() == 0
