@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.config import DEFAULT_AS_OF, default_config
-from ledgerspark.operators import closing, exports, intercompany, quality, revenue
-from ledgerspark.plans.jobs import store_facts
+from ledgerspark.operators import closing, exports, history, intercompany, quality, revenue, statements
+from ledgerspark.operators.incremental import latest_per_key, repeated_keys, replace_fact, upsert_into_months
+from ledgerspark.plans.jobs import convert_invoice_currency, store_facts
 from ledgerspark.plans.model import FinanceModel
 from ledgerspark.session import fresh_dir
+from ledgerspark.sources.raw import load_seed
 from ledgerspark.sources.sinks import write_table
 from ledgerspark.sources.staged import names
 
@@ -45,6 +47,30 @@ def revalue_foreign_balances(spark: SparkSession, location: str, as_of: dt.date
     return closing.revalue_foreign_balances(_lines(m), m.dims.accounts, m.stg_fx, as_of, m.cfg.reporting_currency)
 
 
+def age_receivables(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What each company is still owed at ``as_of``, by how long it has been outstanding."""
+    return statements.age_receivables(_lines(FinanceModel(spark, location)), as_of)
+
+
+def cash_flow_statement(spark: SparkSession, location: str, cash_account: str = "1000") -> DataFrame:
+    """Monthly change in cash per company, explained by result, working capital, investment and financing."""
+    m = FinanceModel(spark, location)
+    ranges = load_seed(spark, f"{m.location}/account_category_mapping.parquet")
+    return statements.cash_flow_statement(_lines(m), ranges, m.raw("raw_chart_of_accounts"), cash_account)
+
+
+def restate_account_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly ledger amounts in today's account groups, beside those valid when the lines were posted."""
+    m = FinanceModel(spark, location)
+    return statements.restate_account_groups(_lines(m), history.snapshot_history(m.raw("raw_chart_of_accounts_extracts")))
+
+
+def constant_currency_growth(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue growth over the year before per invoice currency: real growth and the effect of exchange rates."""
+    m = FinanceModel(spark, location)
+    return revenue.constant_currency_growth(convert_invoice_currency(spark, location), m.stg_fx, as_of, m.cfg.reporting_currency)
+
+
 def intercompany_movement(spark: SparkSession, location: str) -> DataFrame:
     """Monthly postings of intercompany entities against each counterpart, beside the counterpart's own."""
     m = FinanceModel(spark, location)
@@ -108,3 +134,17 @@ def refresh_exports(spark: SparkSession, location: str, since: dt.datetime = dt.
         exports.store_exports(before | {"budget": m.budget}, root)
     changes = exports.renew_exports(facts, root, F.coalesce(loaded, F.lit(False)))
     return spark.createDataFrame(changes, "export_name string, period date, removed_rows bigint, added_rows bigint")
+
+
+def repeated_after_load(spark: SparkSession, location: str, since: dt.datetime = dt.datetime(2025, 12, 1), target: str | None = None) -> DataFrame:
+    """Ledger lines that the months changed by a load hold more than once, there or in any other month.
+
+    The load is every line extracted at or after ``since``; the fact without it holds every delivery, as a first load
+    stores them.  Only the changed months, and others that hold one of their keys, are read for the check.
+    """
+    m = FinanceModel(spark, location)
+    loaded = F.coalesce(F.col("extracted_at") >= F.lit(since.isoformat(" ")).cast("timestamp_ntz"), F.lit(False))
+    target = target or fresh_dir(spark, "loaded-journal")
+    replace_fact(m.journal_rows.where(~loaded), target, "posting_date")
+    months = upsert_into_months(spark, target, latest_per_key(m.journal_rows.where(loaded), "journal_entry_id"), "journal_entry_id", "posting_date")
+    return repeated_keys(spark, target, "journal_entry_id", months).withColumnRenamed("count", "stored_rows")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.config import FinanceConfig, default_config
 from ledgerspark.functions import trim_spaces
-from ledgerspark.operators import cumulative, history, quality, reports
+from ledgerspark.operators import cumulative, exports, history, quality, reports
 from ledgerspark.operators.calendar import label_fiscal_periods as _label_dates
 from ledgerspark.operators.facts import INVOICE_COLUMNS, JOURNAL_COLUMNS, journal_entry_id
 from ledgerspark.operators.fx import convert_currency
@@ -677,9 +677,10 @@ def nightly_build(spark: SparkSession, location: str, root: str | None = None, a
     Stages the extracts, stores the dimensions and the budget fact, loads the
     journal and invoice facts incrementally into their stores (a full build on
     the first run), snapshots the chart of accounts, runs the data tests and
-    exports the saved reports.  ``as_of`` is the run date, today unless given: it
-    sets the calendar's period flags and what counts as a future posting.  Returns
-    one row per step with the row count of what it stored.
+    renews the exported reports for the months that the loads changed.  ``as_of``
+    is the run date, today unless given: it sets the calendar's period flags and
+    what counts as a future posting.  Returns one row per step with the row count
+    of what it stored.
     """
     m = _model(spark, location, default_config().with_as_of(as_of or dt.date.today()))
     root = (root or fresh_dir(spark, "finance")).rstrip("/")
@@ -705,9 +706,11 @@ def nightly_build(spark: SparkSession, location: str, root: str | None = None, a
     )
     record("snap_chart_of_accounts", write_table(snap, f"{root}/snap_chart_of_accounts"))
     record("tests", write_table(data_tests(m, journal, invoices), f"{root}/tests"))
-    facts = {"journal": journal.select(*JOURNAL_COLUMNS), "invoices": invoices.select(*INVOICE_COLUMNS), "budget": m.budget}
+    stores = {"journal": f"{root}/fct_journal_entries", "invoices": f"{root}/fct_invoices"}
+    exports.keep_exports_current(spark, stores, m.budget, f"{root}/reporting_exports", (m.cfg.spine_start, m.cfg.spine_end))
     for name, report in reports.SAVED_REPORTS.items():
-        record(f"export:{name}", export_report(report(facts), f"{root}/reporting_exports", name))
+        schema = report(m.facts).schema
+        record(f"export:{name}", spark.read.schema(schema).parquet(f"{root}/reporting_exports/{name}"))
     return spark.createDataFrame(steps, "step string, row_count bigint")
 
 
