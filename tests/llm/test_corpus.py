@@ -306,3 +306,18 @@ def test_long_texts_are_counted_in_parts(monkeypatch):
     cuts = [len(t) // 60 for t in texts]
     assert (np.abs(model.score(texts) - whole).max(axis=1) <= [20 * c for c in cuts]).all()
     assert b"".join(p[: 60] for o, parts in language_id.in_steps(texts) for i, p in zip(o, parts) if i == 2)[:700] == texts[2]
+
+
+def test_fingerprints_from_sparks_own_hashes(spark, docs, texts):
+    import re
+
+    shingles = []
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles += [(i, " ".join(words[n : n + 4])) for n in range(max(len(words) - 3, min(len(words), 1)))]
+    counts = spark.createDataFrame(shingles, "doc_id long, shingle string").withColumn("h", F.xxhash64("shingle")).groupBy("doc_id")
+    bits = [F.sum(F.shiftrightunsigned("h", b).bitwiseAND(F.lit(1))) * 2 > F.count("*") for b in range(63, -1, -1)]
+    text = F.concat(*[F.when(bit, "1").otherwise("0") for bit in bits])
+    want = {r.doc_id: f"{int(r.bits, 2):016x}" for r in counts.agg(text.alias("bits")).collect()}
+    found = {r.doc_id: r.fingerprint for r in simhash.near_duplicate_groups(docs).collect()}
+    assert found == {i: want.get(i, "0" * 16) for i in range(len(texts))}
