@@ -48,6 +48,14 @@ def get(spark: SparkSession, path: str) -> str:
     return text
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that does not exist yet."""
+    place, fs = _fs(spark, target)
+    fs.mkdirs(place.getParent())
+    if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(source), place):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def staging_folder(target: str) -> str:
     return target.rstrip("/") + ".staged"
 
