@@ -55,3 +55,16 @@ def test_revenue_to_date_reads_invoices_once(spark, data_root):
     for job in (jobs.revenue_ytd, jobs.revenue_ytd_by_entity):
         plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
         assert sum("FileScan" in line and "raw_invoices" in line for line in plan.splitlines()) == 1
+
+
+def test_deliveries_dealt_out_while_narrow_are_reduced_without_another_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerspark.operators.incremental import deal_by_key, latest_per_key
+
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 2, 2), ("b", 1, 3)], "id string, extracted_at int, amount int")
+    names = spark.createDataFrame([(n, f"name {n}") for n in range(4)], "amount int, name string")
+    wide = deal_by_key(rows, "id").join(F.broadcast(names), "amount", "left")
+    latest = latest_per_key(wide, "id")
+    assert _plan(latest).count("Exchange hashpartitioning") == 1
+    assert sorted((r.id, r.name) for r in latest.collect()) == [("a", "name 2"), ("b", "name 3")]
